@@ -11,6 +11,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyloom.session import ship_package
 
@@ -52,7 +53,7 @@ def register_analyzer(name: str, fn: Callable[[Column], Column]) -> None:
     ANALYZERS[name] = fn
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form; Spark has no built-in for it, so this runs on Arrow batches."""
     import unicodedata
