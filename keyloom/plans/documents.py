@@ -392,3 +392,27 @@ def document_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "persons-json")
     write_json_lines(docs, out)
     return document_json(read_json_lines(spark, out, docs.schema))
+
+
+NEAR_COPY_THRESHOLD = 0.8
+
+
+def description_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of distinct person descriptions whose word sets overlap by an
+    estimated Jaccard of at least 0.8. Identical texts collapse to one entry
+    first (with the rows carrying them counted), so exact copies never form
+    pairs."""
+    from keyloom.functions.text import standard_terms
+    from keyloom.operators.similarity import near_copy_pairs
+
+    rows = persons(spark, base_dir).dropDuplicates(["seq"]).where(F.col("description").isNotNull())
+    texts = rows.groupBy(F.md5("description").alias("desc_id")).agg(
+        F.first("description").alias("description"), F.count(F.lit(1)).alias("n_rows")
+    )
+    words = F.array_distinct(standard_terms(F.col("description")))
+    pairs = near_copy_pairs(texts, "desc_id", words, NEAR_COPY_THRESHOLD)
+    counts_a = texts.select(F.col("desc_id").alias("id_a"), F.col("n_rows").alias("n_rows_a"))
+    counts_b = texts.select(F.col("desc_id").alias("id_b"), F.col("n_rows").alias("n_rows_b"))
+    return pairs.join(counts_a, "id_a").join(counts_b, "id_b").select(
+        F.col("id_a").alias("desc_a"), F.col("id_b").alias("desc_b"), "est_jaccard", "n_rows_a", "n_rows_b"
+    )

@@ -283,3 +283,60 @@ def uid_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_component_sizes(labels).select(
         F.col("node").alias("uid"), "component", F.col("component_size").cast("long")
     )
+
+
+# ---- intent classification ---------------------------------------------------
+
+
+def _held_out() -> Column:
+    """Requests kept out of training to measure quality: id ending in 0, 1 or 2."""
+    return F.substring(F.col("request_id"), -1, 1).isin("0", "1", "2")
+
+
+def _labelled() -> Column:
+    return F.col("intension").isNotNull() & (F.size("intension") > 0)
+
+
+def _intent_split(spark: SparkSession, base_dir: str):
+    from keyloom.operators.classify import train_intent_model
+
+    rows = requests(spark, base_dir, "query", "intension").where(F.col("query").isNotNull())
+    model = train_intent_model(rows.where(_labelled() & ~_held_out()), "query", "intension")
+    return rows, model
+
+
+def intent_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label unlabelled requests and the held-out ones with the learned model."""
+    from keyloom.operators.classify import predict_intent
+
+    rows, model = _intent_split(spark, base_dir)
+    targets = rows.where(F.col("intension").isNull() | _held_out())
+    return predict_intent(model, targets, "query").select("request_id", "label")
+
+
+def intent_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out precision and recall per label: a prediction is right when the
+    label is among the request's true labels."""
+    from keyloom.operators.classify import predict_intent
+
+    rows, model = _intent_split(spark, base_dir)
+    held = predict_intent(model, rows.where(_labelled() & _held_out()), "query")
+    predicted = held.groupBy(F.col("label")).agg(
+        F.count(F.lit(1)).alias("n_predicted"),
+        F.count(F.when(F.array_contains("intension", F.col("label")), 1)).alias("n_correct"),
+    )
+    truth = held.select("label", F.explode(F.array_distinct("intension")).alias("true_label")).groupBy(
+        "true_label"
+    ).agg(
+        F.count(F.lit(1)).alias("n_true"),
+        F.count(F.when(F.col("label") == F.col("true_label"), 1)).alias("n_found"),
+    )
+    out = truth.join(predicted, truth.true_label == predicted.label, "full_outer")
+    return out.select(
+        F.coalesce("true_label", "label").alias("label"),
+        F.coalesce("n_true", F.lit(0)).alias("n_true"),
+        F.coalesce("n_predicted", F.lit(0)).alias("n_predicted"),
+        F.coalesce("n_correct", F.lit(0)).alias("n_correct"),
+        (F.col("n_correct") / F.col("n_predicted")).alias("precision"),
+        (F.col("n_found") / F.col("n_true")).alias("recall"),
+    )
