@@ -46,16 +46,28 @@ def row_fingerprint(df: DataFrame) -> Column:
 
 
 def pick_one_per_key(
-    df: DataFrame, key: str | Sequence[str], order: str | Sequence[str], first: bool = False
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: str | Sequence[str],
+    first: bool = False,
+    tie_break: bool = False,
 ) -> DataFrame:
     """One row per key: the row with the greatest (or, with ``first``, smallest)
     order. ``max_by``/``min_by`` aggregate partially before the shuffle, so a key
-    holding a large share of the rows never gathers in one task."""
+    holding a large share of the rows never gathers in one task.
+
+    When different rows can share a key and an order value, ``tie_break`` adds
+    a hash of the whole row to the order so the winner never depends on task
+    timing. Loads order by a delivery sequence where equal values mean
+    identical rows, so they leave it off."""
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(f"`{c}`") for c in others])
-    by = F.struct(*[F.col(f"`{o}`") for o in orders], row_fingerprint(df))
+    ranking = [F.col(f"`{o}`") for o in orders]
+    if tie_break:
+        ranking.append(row_fingerprint(df))
+    by = ranking[0] if len(ranking) == 1 else F.struct(*ranking)
     pick = F.min_by if first else F.max_by
     return (
         df.groupBy(*keys)
