@@ -91,11 +91,11 @@ def merge_puts(stored: DataFrame | None, puts: DataFrame, order: str, written_at
 
 
 def cells_to_rows(cells: DataFrame, qualifiers: Sequence[str], family: str = DEFAULT_FAMILY) -> DataFrame:
-    """One wide row per row key of ``family``; a missing cell reads NULL. The
-    qualifier list is given, so the pivot needs no extra pass over the data."""
+    """One wide row per row key with a cell of ``family``; a missing qualifier
+    reads NULL and qualifiers not listed are ignored. The qualifier list is
+    given, so the pivot needs no extra pass over the data."""
     return (
         cells.where(F.col("family") == family)
-        .where(F.col("qualifier").isin(list(qualifiers)))
         .groupBy("row_key")
         .pivot("qualifier", list(qualifiers))
         .agg(F.first("value"))

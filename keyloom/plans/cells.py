@@ -186,3 +186,15 @@ def part_record_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "documents-part-records")
     write_documents(docs, out, mode="overwrite")
     return spark.read.parquet(out)
+
+
+def row_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row keys that several persons (distinct name and birthday) write to in
+    the cell load keyed on name, so their cells overwrite each other."""
+    rows = _persons(spark, base_dir).where(F.col("name").isNotNull() & (F.col("name") != ""))
+    persons = rows.groupBy("name", "birthday").agg(F.countDistinct("seq").alias("n"))
+    return (
+        persons.groupBy(F.col("name").alias("row_key"))
+        .agg(F.count(F.lit(1)).alias("n_persons"), F.sum("n").cast("long").alias("n_rows"))
+        .where(F.col("n_persons") >= 2)
+    )

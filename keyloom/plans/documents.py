@@ -416,3 +416,21 @@ def description_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.join(counts_a, "id_a").join(counts_b, "id_b").select(
         F.col("id_a").alias("desc_a"), F.col("id_b").alias("desc_b"), "est_jaccard", "n_rows_a", "n_rows_b"
     )
+
+
+def stored_id_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check every stored document's ``_id`` against the composite id its own
+    name and birthday would get today. ``legacy`` ids will not be matched by
+    a keyed load, so that load adds a second document for the same person;
+    ``no_key`` documents lack a name or a readable birthday."""
+    from keyloom.functions.temporal import parse_multi_format
+
+    docs = stored_documents(spark, base_dir)
+    born = parse_multi_format(F.col("birthday"))
+    recomputed = doc_id_composite([F.col("name"), born])
+    status = (
+        F.when(recomputed.isNull(), "no_key")
+        .when(recomputed == F.col("_id"), "match")
+        .otherwise("legacy")
+    )
+    return docs.select("_id", recomputed.alias("recomputed_id"), status.alias("status"))

@@ -43,6 +43,13 @@ CASES = [
     (query_log.time_quarantine, "time_quarantine"),
     (query_log.uid_sessions, "uid_sessions"),
     (query_log.normalized_counts, "normalized_counts"),
+    (documents.stored_id_audit, "stored_id_audit"),
+    (documents.distinct_persons, "distinct_persons"),
+    (documents.standard_terms, "standard_terms"),
+    (cells.row_key_collisions, "row_key_collisions"),
+    (cells.stored_rows, "stored_rows"),
+    (query_log.top_terms_by_country, "top_terms_by_country"),
+    (query_log.dedup, "request_dedup"),
     (streams.stream_dedup, "request_rows"),
     (streams.stream_hourly, "hourly_counts"),
     (streams.stream_upsert, "upsert_load"),
