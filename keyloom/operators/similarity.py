@@ -1,11 +1,12 @@
 """Near-copy detection by MinHash signatures and banded LSH.
 
-Each distinct text is reduced to its word set and a signature of ``num_hashes``
-minimum hashes, computed inside the JVM with higher-order functions. Texts
-whose signatures agree on a whole band share a bucket. A bucket links each
-member to its smallest member only (a star, never all pairs), so a bucket of
-many copies costs edges linear in its size; candidate pairs are then kept
-when the share of equal signature positions reaches the threshold.
+Each distinct text is reduced to its word set. Words are exploded once and
+every signature position is a ``min`` of a seeded hash, so the signature is a
+plain partially-aggregated grouping in generated code. Texts whose signatures
+agree on a whole band share a bucket. A bucket links each member to its
+smallest member only (a star, never all pairs), so a bucket of many copies
+costs edges linear in its size; candidate pairs are kept when the share of
+equal signature positions reaches the threshold.
 """
 
 from __future__ import annotations
@@ -14,22 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def minhash_signature(words: Column, num_hashes: int = 64) -> Column:
-    """Array of ``num_hashes`` minimum hashes of a word set (NULL when empty)."""
-    return F.when(
-        F.size(words) > 0,
-        F.transform(
-            F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-            lambda i: F.array_min(F.transform(words, lambda w: F.xxhash64(i, w))),
-        ),
+def minhash_signatures(texts: DataFrame, id_col: str, words: Column, num_hashes: int = 64) -> DataFrame:
+    """``(id, sig)``: ``sig[i]`` is the smallest hash of the text's words under
+    seed ``i``. Texts without words get no signature."""
+    exploded = texts.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(words)).alias("w"))
+    return exploded.groupBy("id").agg(
+        F.array(*[F.min(F.xxhash64(F.lit(i), F.col("w"))) for i in range(num_hashes)]).alias("sig")
     )
 
 
-def signature_agreement(a: Column, b: Column) -> Column:
+def signature_agreement(a: Column, b: Column, num_hashes: int) -> Column:
     """Share of positions where two signatures agree: an estimate of the
     Jaccard overlap of the word sets."""
-    same = F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0))
-    return F.aggregate(same, F.lit(0), lambda acc, v: acc + v) / F.size(a)
+    same = [F.when(a[i] == b[i], 1).otherwise(0) for i in range(num_hashes)]
+    total = same[0]
+    for s in same[1:]:
+        total = total + s
+    return total / F.lit(num_hashes)
 
 
 def near_copy_pairs(
@@ -45,18 +47,9 @@ def near_copy_pairs(
     if num_hashes % bands:
         raise ValueError("num_hashes must be a multiple of bands")
     rows = num_hashes // bands
-    sigs = texts.select(F.col(id_col).alias("id"), minhash_signature(words, num_hashes).alias("sig")).where(
-        F.col("sig").isNotNull()
-    )
-    banded = sigs.select(
-        "id",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)),
-            )
-        ).alias("band", "bucket"),
-    )
+    sigs = minhash_signatures(texts, id_col, words, num_hashes)
+    band_keys = F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
+    banded = sigs.select("id", F.posexplode(band_keys).alias("band", "bucket"))
     hubs = banded.groupBy("band", "bucket").agg(F.min("id").alias("hub"))
     candidates = (
         banded.join(hubs, ["band", "bucket"])
@@ -67,6 +60,6 @@ def near_copy_pairs(
     a = sigs.select(F.col("id").alias("id_a"), F.col("sig").alias("sig_a"))
     b = sigs.select(F.col("id").alias("id_b"), F.col("sig").alias("sig_b"))
     scored = candidates.join(a, "id_a").join(b, "id_b").select(
-        "id_a", "id_b", signature_agreement(F.col("sig_a"), F.col("sig_b")).alias("est_jaccard")
+        "id_a", "id_b", signature_agreement(F.col("sig_a"), F.col("sig_b"), num_hashes).alias("est_jaccard")
     )
     return scored.where(F.col("est_jaccard") >= F.lit(threshold))

@@ -409,7 +409,7 @@ def description_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     texts = rows.groupBy(F.md5("description").alias("desc_id")).agg(
         F.first("description").alias("description"), F.count(F.lit(1)).alias("n_rows")
     )
-    words = F.array_distinct(standard_terms(F.col("description")))
+    words = standard_terms(F.col("description"))
     pairs = near_copy_pairs(texts, "desc_id", words, NEAR_COPY_THRESHOLD)
     counts_a = texts.select(F.col("desc_id").alias("id_a"), F.col("n_rows").alias("n_rows_a"))
     counts_b = texts.select(F.col("desc_id").alias("id_b"), F.col("n_rows").alias("n_rows_b"))
