@@ -145,14 +145,18 @@ def _fold_maps(old: DataFrame | None, new: DataFrame, order: str, map_cols: list
     per_key = entries.groupBy("_id", "__field", "__k").agg(
         F.max_by("__v", "__ord").alias("__v")
     )
-    folded = per_key.groupBy("_id", "__field").agg(
-        F.map_from_entries(
-            F.filter(
-                F.collect_list(F.struct(F.col("__k"), F.col("__v"))), lambda e: e["__k"].isNotNull()
-            )
-        ).alias("__map")
-    )
-    return folded.groupBy("_id").pivot("__field", map_cols).agg(F.first("__map"))
+    # One grouping per id builds every map column; an id whose column was never
+    # present (all NULL maps) keeps NULL, a present but empty map stays empty.
+    maps = []
+    for m in map_cols:
+        mine = F.col("__field") == F.lit(m)
+        entry = F.when(mine & F.col("__k").isNotNull(), F.struct(F.col("__k"), F.col("__v")))
+        maps.append(
+            F.when(
+                F.max(mine.cast("int")) == 1, F.map_from_entries(F.collect_list(entry))
+            ).alias(m)
+        )
+    return per_key.groupBy("_id").agg(*maps)
 
 
 def merge_upsert(old: DataFrame | None, new: DataFrame, order: str = "seq") -> DataFrame:

@@ -44,6 +44,7 @@ CASES = [
     (query_log.uid_sessions, "uid_sessions"),
     (query_log.normalized_counts, "normalized_counts"),
     (documents.stored_id_audit, "stored_id_audit"),
+    (documents.upsert_map_merge, "upsert_map_merge"),
     (documents.distinct_persons, "distinct_persons"),
     (documents.standard_terms, "standard_terms"),
     (cells.row_key_collisions, "row_key_collisions"),
