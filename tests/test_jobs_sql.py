@@ -75,3 +75,24 @@ def test_job_matches_reference_sql(spark, sf001, duck, job, sql_name):
     cur = duck.execute(reference_sql(sql_name))
     assert got.columns == [d[0] for d in cur.description]
     assert rows(got) == duck_rows(duck, reference_sql(sql_name))
+
+
+def test_late_rows_match_reference_sql(spark, sf001):
+    import duckdb
+
+    from keyloom.operators.sessions import late_rows
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    path = os.path.join(sf001, "query_log.parquet")
+    con.execute(
+        f"CREATE VIEW query_log_rows AS SELECT *, file_row_number AS pos "
+        f"FROM read_parquet('{path}', file_row_number = true)"
+    )
+    got = query_log.late_report(spark, sf001)
+    assert rows(got) == duck_rows(con, reference_sql("late_rows"))
+    # small chunks give the same flags as one chunk per file
+    scan = spark.read.parquet(path).select("request_id", "sttime", "_metadata")
+    one = late_rows(scan, query_log.request_time(), 3600).select("request_id", "__pos", "late")
+    small = late_rows(scan, query_log.request_time(), 3600, chunk_rows=1000).select("request_id", "__pos", "late")
+    assert rows(one) == rows(small)
