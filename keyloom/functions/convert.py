@@ -16,17 +16,28 @@ def decimal_to_double(c: Column) -> Column:
     return c.cast("double")
 
 
+# Column metadata key holding a field's store type in the document table.
+MAPPING_KEY = "mapping"
+
+
 def normalize_column(name: str, dtype: T.DataType, null_date_as_epoch: bool = True) -> Column:
     """Document form of one top-level column: dates and timestamps become
-    millisecond text, decimals doubles, everything else passes unchanged."""
+    millisecond text mapped as ``date``, decimals doubles mapped as
+    ``double``, everything else passes unchanged."""
     c = F.col(f"`{name}`")
     if is_temporal(dtype):
-        return format_millis(c, null_as_epoch=null_date_as_epoch).alias(name)
+        return format_millis(c, null_as_epoch=null_date_as_epoch).alias(name, metadata={MAPPING_KEY: "date"})
     if isinstance(dtype, T.DecimalType):
-        return decimal_to_double(c).alias(name)
+        return decimal_to_double(c).alias(name, metadata={MAPPING_KEY: "double"})
     return c
 
 
+def field_mappings(df: DataFrame) -> dict[str, str]:
+    """Store type of every field that carries one (``date``, ``double``,
+    ``text``...), read from the column metadata set by the conversions."""
+    return {f.name: f.metadata[MAPPING_KEY] for f in df.schema.fields if MAPPING_KEY in f.metadata}
+
+
 def doc_normalize(df: DataFrame, null_date_as_epoch: bool = True) -> DataFrame:
     """Normalise every top-level column by its type, keeping column order, in one
     projection."""

@@ -61,6 +61,19 @@ def rows_to_cells(
     )
 
 
+def fixed_cells(df: DataFrame, key: str, value: str, family: str, qualifier: str) -> DataFrame:
+    """Key-value pairs as cells under one fixed family and qualifier; a NULL
+    value is stored as ``''``. Other columns (such as a put time) are kept."""
+    rest = [c for c in df.columns if c not in (key, value)]
+    return df.select(
+        F.col(f"`{key}`").cast("string").alias("row_key"),
+        F.lit(family).alias("family"),
+        F.lit(qualifier).alias("qualifier"),
+        F.coalesce(F.col(f"`{value}`").cast("string"), F.lit("")).alias("value"),
+        *[F.col(f"`{c}`") for c in rest],
+    )
+
+
 def latest_cells(versions: DataFrame, order: Column) -> DataFrame:
     """One row per cell key holding the value of its greatest ``order``."""
     return versions.groupBy(*CELL_KEY).agg(F.max_by("value", order).alias("value"))

@@ -159,11 +159,21 @@ def _fold_maps(old: DataFrame | None, new: DataFrame, order: str, map_cols: list
     return per_key.groupBy("_id").agg(*maps)
 
 
+def _last_present(c: Column, dtype: T.DataType) -> Column:
+    """The value of the latest row where it is not NULL. A struct merges field
+    by field (recursively): each field takes its latest non-NULL value, and the
+    struct stays NULL only if no row had it."""
+    if isinstance(dtype, T.StructType):
+        fields = [_last_present(c[f.name], f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(F.max(c.isNotNull().cast("int")) == 1, F.struct(*fields))
+    return F.max_by(c, F.when(c.isNotNull(), F.col("__ord")))
+
+
 def merge_upsert(old: DataFrame | None, new: DataFrame, order: str = "seq") -> DataFrame:
     """Start from the stored document (all NULL when there is none) and apply the
     id's batch rows in order: a non-NULL field replaces the current value, a NULL
-    field leaves it; maps merge entry by entry. Fields only the stored side has
-    come from it alone."""
+    field leaves it; structs merge field by field and maps entry by entry.
+    Fields only the stored side has come from it alone."""
     map_cols = [f.name for f in new.schema.fields if isinstance(f.dataType, T.MapType)]
     if old is not None:
         for f in old.schema.fields:
@@ -176,11 +186,9 @@ def merge_upsert(old: DataFrame | None, new: DataFrame, order: str = "seq") -> D
             old.withColumn("__ord", F.lit(STORED_ORDER)), allowMissingColumns=True
         )
     scalars = [c for c in both.columns if c not in ("_id", "__ord") and c not in map_cols]
+    types = {f.name: f.dataType for f in both.schema.fields}
     folded = both.groupBy("_id").agg(
-        *[
-            F.max_by(F.col(f"`{c}`"), F.when(F.col(f"`{c}`").isNotNull(), F.col("__ord"))).alias(c)
-            for c in scalars
-        ]
+        *[_last_present(F.col(f"`{c}`"), types[c]).alias(c) for c in scalars]
     )
     maps = _fold_maps(old, new, order, map_cols)
     if maps is not None:

@@ -12,6 +12,7 @@ from keyloom.functions.keys import doc_id_single
 from keyloom.operators.cells import (
     cells_to_rows,
     collapse_versions,
+    fixed_cells,
     latest_cells,
     merge_puts,
     qualifier_stats,
@@ -116,13 +117,7 @@ def kv_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key-value puts under one family and qualifier; the latest put_at wins."""
     use_utc(spark)
     puts = read_table(spark, base_dir, "kv_puts")
-    cells = puts.select(
-        F.col("rowkey").alias("row_key"),
-        F.lit(KV_FAMILY).alias("family"),
-        F.lit(KV_QUALIFIER).alias("qualifier"),
-        F.coalesce(F.col("value"), F.lit("")).alias("value"),
-        F.col("put_at"),
-    )
+    cells = fixed_cells(puts, "rowkey", "value", KV_FAMILY, KV_QUALIFIER)
     return latest_cells(cells, F.col("put_at"))
 
 

@@ -29,6 +29,14 @@ def write_documents(docs: DataFrame, path: str, mode: str = "overwrite") -> None
     docs.write.mode(mode).parquet(path)
 
 
+def save_documents(docs: DataFrame, fmt: str, mode: str = "append", path: str | None = None, **options) -> None:
+    """Hand the document table to any Spark data source (a search-engine
+    connector, for one), passing writer options through; ``_id`` is the
+    document id column."""
+    writer = docs.write.format(fmt).mode(mode).options(**options)
+    writer.save(path) if path is not None else writer.save()
+
+
 def document_json(docs: DataFrame) -> DataFrame:
     """``(_id, doc)``: doc is the compact JSON object of the other non-NULL
     fields in column order (maps become objects)."""

@@ -137,3 +137,20 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = load_documents(batch.repartition(1), key=["name", "birthday"], strategy="replace").documents
     b = load_documents(batch.repartition(7), key=["name", "birthday"], strategy="replace").documents
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_upsert_merges_structs_field_by_field(spark):
+    old = spark.createDataFrame([("1", ("a", "b"))], "_id string, s struct<A:string,B:string>")
+    new = spark.createDataFrame(
+        [("1", (None, "y"), 1), ("2", None, 1), ("3", ("p", None), 1), ("3", (None, "q"), 2)],
+        "_id string, s struct<A:string,B:string>, seq long",
+    )
+    got = {r["_id"]: (tuple(r["s"]) if r["s"] is not None else None) for r in M.merge_upsert(old, new).collect()}
+    assert got == {"1": ("a", "y"), "2": None, "3": ("p", "q")}
+
+
+def test_normalised_fields_carry_their_mapping(spark):
+    from keyloom.functions.convert import doc_normalize, field_mappings
+
+    df = _people(spark)
+    assert field_mappings(doc_normalize(df)) == {"birthday": "date", "decimal": "double"}
