@@ -44,25 +44,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct().checkpoint()
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    for rounds in range(1, max_rounds + 1):
         offered = both.join(labels, both.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("label")
+            F.col("dst").alias("node"), F.col("label"), F.lit(None).cast(labels.schema["label"].dataType).alias("own")
+        )
+        mine = labels.select("node", "label", F.col("label").alias("own"))
+        hooked = mine.unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("own").alias("old")
         )
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = hooked.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
         jumped = (
             hooked.join(parent, hooked.label == parent.p_node, "left")
-            .select("node", F.least("label", F.coalesce("p_label", "label")).alias("label"))
+            .select("node", F.least("label", F.coalesce("p_label", "label")).alias("label"), "old")
             .checkpoint()
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
