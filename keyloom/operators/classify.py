@@ -16,18 +16,18 @@ NUM_FEATURES = 1 << 18
 
 
 def with_terms(df: DataFrame, text_col: str) -> DataFrame:
-    """Features of a query: its standard terms plus character 2- and 3-grams of
-    the lower-cased, trimmed text (Chinese queries run words together and
-    Latin words get glued, so grams carry the word pieces). Case and
-    surrounding spaces of the text do not change them."""
+    """Features of a query: its standard terms plus character bigrams of the
+    lower-cased, trimmed text (Chinese queries run words together and Latin
+    words get glued, so bigrams carry the word pieces). Case and surrounding
+    spaces of the text do not change them."""
     text = F.lower(strip_space(F.col(text_col)))
     empty = F.array().cast("array<string>")
     words = F.coalesce(standard_terms(text), empty)
-    grams = F.coalesce(ngram_terms(text, 2, 3), empty)
+    grams = F.coalesce(ngram_terms(text, 2, 2), empty)
     return df.withColumn("terms", F.concat(words, grams))
 
 
-def train_intent_model(examples: DataFrame, text_col: str, labels_col: str, smoothing: float = 1.0):
+def train_intent_model(examples: DataFrame, text_col: str, labels_col: str, smoothing: float = 0.3):
     """Fit on rows with a label array: each distinct label is one training
     example of the row's terms. A (text, label) example repeated many times,
     as a crawler repeats its queries, counts once, so noisy repeats do not
