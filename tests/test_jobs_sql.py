@@ -45,6 +45,9 @@ CASES = [
     (query_log.normalized_counts, "normalized_counts"),
     (documents.stored_id_audit, "stored_id_audit"),
     (documents.upsert_map_merge, "upsert_map_merge"),
+    (documents.document_diff, "document_diff"),
+    (query_log.uid_components, "uid_components"),
+    (documents.person_components, "person_components"),
     (documents.distinct_persons, "distinct_persons"),
     (documents.standard_terms, "standard_terms"),
     (cells.row_key_collisions, "row_key_collisions"),
