@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from keyloom.functions.convert import date_suffix_typing
 from keyloom.session import read_table, run_dir, use_utc
 from keyloom.sources.catalog import load_nested_table, read_partition, write_partitioned_table
-from keyloom.sources.nested import flatten_nested, rebuild_nested
+from keyloom.sources.nested import flatten_nested, rebuild_nested, with_record_id
 from keyloom.sources.parquet import parquet_overwrite, parquet_scan, schema_report, write_typed
 
 # Declared schema of a typed person record: name and age are required.
@@ -99,7 +99,11 @@ def nested_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nested_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rebuild_nested(nested_roundtrip(spark, base_dir))
+    """Flatten the stored records with a record id carried along, then group
+    them back; records that share a name but differ stay apart."""
+    out = run_dir(spark, "nested-records")
+    read_table(spark, base_dir, "nest_records").write.parquet(out)
+    return rebuild_nested(flatten_nested(with_record_id(spark.read.parquet(out))))
 
 
 def part_record_dates(spark: SparkSession, base_dir: str) -> DataFrame:

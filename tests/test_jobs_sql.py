@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from keyloom.plans import cells, documents, orders, query_log, streams
+from keyloom.plans import cells, documents, orders, query_log, streams, tables
 from keyloom.plans.sql import reference_sql
 
 from helpers import duck_rows, rows
@@ -48,6 +48,23 @@ CASES = [
     (documents.document_diff, "document_diff"),
     (query_log.uid_components, "uid_components"),
     (documents.person_components, "person_components"),
+    (documents.load_recreate, "recreate_load"),
+    (documents.load_single_key, "single_key_load"),
+    (documents.normalized_persons, "normalized_persons"),
+    (documents.stored_terms, "stored_terms"),
+    (cells.person_cell_text, "person_cell_text"),
+    (cells.person_cells, "person_cells"),
+    (cells.person_load, "person_cell_load"),
+    (cells.query_log_cells, "query_log_cells"),
+    (tables.typed_persons, "typed_persons"),
+    (tables.scan_query_log, "query_log_rows"),
+    (tables.nested_table, "query_log_rows"),
+    (tables.overwrite_persons, "person_rows"),
+    (tables.partitioned_table, "part_records_rows"),
+    (tables.pruned_partition, "part_records_p1"),
+    (tables.nested_roundtrip, "nested_rows"),
+    (tables.nested_rebuild, "nested_records"),
+    (query_log.postings, "postings"),
     (documents.distinct_persons, "distinct_persons"),
     (documents.standard_terms, "standard_terms"),
     (cells.row_key_collisions, "row_key_collisions"),
