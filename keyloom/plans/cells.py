@@ -94,21 +94,23 @@ def person_load_incremental(spark: SparkSession, base_dir: str, target: str | No
     """Person batches applied and committed one at a time onto the stored
     cells. Each committed version is a full table of current cells."""
     stored = _stored_cells(spark, base_dir)
-    families = _families(stored)
     target = target or run_dir(spark, "cells-incremental")
+    families = create_cell_table(spark, target, ["uc", *_families(stored)])
     initial = collapse_versions(stored)
+    batches = _persons(spark, base_dir)
+    key_rejects(batches, ["name"], reject_empty=True).write.mode("overwrite").partitionBy("batch_no").parquet(
+        f"{target}/rejects"
+    )
 
     def step(current, batch, out):
-        create_cell_table(spark, out, ["uc", *families])
         good = accepted_rows(batch, ["name"], reject_empty=True)
         puts = rows_to_cells(good.withColumn("__put_order", F.col("seq").cast("long")), "name", "uc",
                              keep=["__put_order"])
         base = current.withColumn("written_at", F.lit(0).cast("timestamp"))
-        write_cells(merge_puts(base, puts, "__put_order"), out, ["uc", *families])
-        key_rejects(batch, ["name"], reject_empty=True).write.mode("overwrite").parquet(f"{out}/rejects")
+        write_cells(merge_puts(base, puts, "__put_order"), out, families)
 
     return apply_batches(
-        spark, _persons(spark, base_dir), initial, target, step,
+        spark, batches, initial, target, step,
         stop_after=stop_after, read_version=lambda path: read_cells(spark, path),
     )
 

@@ -73,14 +73,17 @@ def apply_document_batches(
     strategy: str = "replace",
     order_by: str = "seq",
     stop_after: int | None = None,
+    batch_col: str = "batch_no",
 ) -> DataFrame:
-    """Document load committed batch by batch; rejects go to ``rejects/<n>``."""
+    """Document load committed batch by batch. Rejected rows do not depend on
+    the table, so all batches' rejects are written once, partitioned by batch
+    (rewriting them on a restart gives the same folders)."""
+    first = load_documents(batches, key=key, strategy=strategy, order_by=order_by)
+    if first.rejects is not None:
+        first.rejects.write.mode("overwrite").partitionBy(batch_col).parquet(f"{target}/rejects")
 
     def step(current, batch, out):
         load = load_documents(batch, existing=current, key=key, strategy=strategy, order_by=order_by)
         load.documents.write.mode("overwrite").parquet(out)
-        if load.rejects is not None:
-            n = out.rsplit("/", 1)[-1]
-            load.rejects.write.mode("overwrite").parquet(f"{target}/rejects/{n}")
 
-    return apply_batches(spark, batches, stored, target, step, stop_after=stop_after)
+    return apply_batches(spark, batches, stored, target, step, batch_col=batch_col, stop_after=stop_after)
