@@ -17,7 +17,7 @@ from keyloom.functions.text import name_normal_form
 from keyloom.operators import merge as M
 from keyloom.operators.graph import connected_components, star_edges, with_component_sizes
 from keyloom.operators.terms import document_frequency, single_analyzer_terms, term_table
-from keyloom.plans.loads import key_rejects, load_documents, read_or_none
+from keyloom.plans.loads import key_rejects, load_documents
 from keyloom.session import read_table, run_dir, use_utc
 from keyloom.sources.documents import document_json, read_json_lines, write_documents, write_json_lines
 

@@ -41,6 +41,29 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/keyloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Session settings the jobs are written for at large scale: adaptive execution
+# re-plans joins and partition counts from runtime sizes (broadcasting only
+# under its measured threshold) and splits skewed join partitions; streaming
+# state lives in RocksDB on local disk instead of the JVM heap.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_scale_settings(builder):
+    """Add :data:`SCALE_SETTINGS` to a ``SparkSession.builder``."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def use_utc(spark: SparkSession) -> None:
     """Loads format and parse times as UTC text, so the session must use UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -55,17 +78,19 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
-    """Make ``keyloom`` importable in Python workers, as ``--py-files`` would.
+    """Make ``keyloom`` importable in local-mode Python workers, as
+    ``--py-files`` would.
 
     Jobs that run Python inside tasks (Arrow UDFs, ``mapInPandas``) call this
-    once per application; the package is zipped on the driver and Spark
-    distributes it with the job.
+    once per application. On a cluster the package is expected to be
+    installed on the executors (or passed with ``--py-files`` from shared
+    storage), so nothing is shipped from a driver-local folder there.
     """
     import os
     import zipfile
 
     spark = spark or SparkSession.getActiveSession()
-    if spark is None:
+    if spark is None or not (spark.sparkContext.master or "").startswith("local"):
         return
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
