@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,12 +54,20 @@ class CommitLog:
         self.spark = spark
         self.path = path
 
-    def committed(self) -> list[int]:
+    def _log(self):
         try:
-            rows = self.spark.read.parquet(self.path).select("batch_id").collect()
+            return self.spark.read.parquet(self.path)
         except AnalysisException:
-            return []
-        return sorted(r[0] for r in rows)
+            return None
+
+    def latest(self) -> int | None:
+        """The last committed batch id (one aggregate, not the whole log)."""
+        log = self._log()
+        return None if log is None else log.agg(F.max("batch_id")).first()[0]
+
+    def contains(self, batch_id: int) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
 
     def record(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(

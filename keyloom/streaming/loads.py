@@ -29,13 +29,13 @@ class VersionedTable:
         return f"{self.root}/versions/{batch_id}"
 
     def current(self) -> DataFrame | None:
-        done = self.log.committed()
-        if not done:
+        last = self.log.latest()
+        if last is None:
             return self.initial
-        return self.spark.read.parquet(self.version_path(done[-1]))
+        return self.spark.read.parquet(self.version_path(last))
 
     def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.log.committed()
+        return self.log.contains(batch_id)
 
 
 def stream_documents(
