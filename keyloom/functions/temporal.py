@@ -26,6 +26,7 @@ MAX_MILLIS = 253402300799999
 
 
 def is_temporal(dtype: T.DataType) -> bool:
+    """True for date, timestamp and timestamp-without-zone types."""
     return isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType))
 
 

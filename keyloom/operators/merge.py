@@ -23,6 +23,7 @@ STORED_ORDER = -(2**63)
 
 
 def resolve_strategy(strategy: str | None) -> str:
+    """Canonical rule name; ``None`` and ``default`` mean replace, anything unknown raises."""
     try:
         return _ALIASES[strategy.lower() if isinstance(strategy, str) else strategy]
     except KeyError:

@@ -20,6 +20,7 @@ def merged_distinct_estimate(sketch: Column) -> Column:
 
 
 def distinct_estimate(c: Column, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct values of ``c`` (HLL sketch, one pass)."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 

@@ -50,6 +50,7 @@ def person_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def person_cell_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cell text of the birthday, age, description, decimal and attrs of every person row (one row per seq)."""
     rows = _persons(spark, base_dir).dropDuplicates(["seq"])
     fields = {f.name: f.dataType for f in rows.schema.fields}
     return rows.select(
@@ -58,14 +59,17 @@ def person_cell_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_stored_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored cell table with versions collapsed: the latest put per cell."""
     return collapse_versions(_stored_cells(spark, base_dir))
 
 
 def stored_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current uc cells read back as one wide row per row key."""
     return cells_to_rows(current_stored_cells(spark, base_dir), STORED_QUALIFIERS)
 
 
 def stored_cell_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of the current cells per family and qualifier."""
     return qualifier_stats(current_stored_cells(spark, base_dir))
 
 
@@ -124,6 +128,7 @@ def kv_current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kv_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the key-value feed's current cells into a table declaring its one family, and read it back."""
     table = run_dir(spark, "cells-kv")
     families = create_cell_table(spark, table, [KV_FAMILY])
     write_cells(kv_current(spark, base_dir), table, families)
@@ -166,6 +171,7 @@ def query_log_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def part_record_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nested record table as cells keyed on id (nested values as compact JSON)."""
     records = read_table(spark, base_dir, "part_records")
     table = run_dir(spark, "cells-part-records")
     families = create_cell_table(spark, table, ["uc"])

@@ -28,11 +28,13 @@ DOCUMENT_COLUMNS = [
 
 
 def persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person batches in a UTC session."""
     use_utc(spark)
     return read_table(spark, base_dir, "person_batches")
 
 
 def stored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored document index in a UTC session."""
     use_utc(spark)
     return read_table(spark, base_dir, "stored_documents")
 
@@ -76,14 +78,17 @@ def safe_composite_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def birthday_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Birthdays as millisecond UTC text, NULL as the epoch (one row per seq)."""
     return person_rows(spark, base_dir).select("seq", format_millis(F.col("birthday")).alias("birthday"))
 
 
 def decimal_doubles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decimals as the nearest doubles (one row per seq)."""
     return person_rows(spark, base_dir).select("seq", decimal_to_double(F.col("decimal")).alias("decimal"))
 
 
 def normalized_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every person row in document form, columns in order."""
     return doc_normalize(persons(spark, base_dir))
 
 
@@ -98,6 +103,7 @@ def null_key_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Person rows with exact duplicates (map column included) removed."""
     return M.distinct_rows(persons(spark, base_dir))
 
 
@@ -124,30 +130,36 @@ def _load(spark: SparkSession, base_dir: str, strategy: str, recreate: bool = Fa
 
 
 def load_replace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All batches onto the stored index under replace; writes documents and rejects."""
     return _finish_load(spark, _load(spark, base_dir, "replace"), "persons-replace")
 
 
 def load_skip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All batches onto the stored index under skip; writes documents and rejects."""
     return _finish_load(spark, _load(spark, base_dir, "skip"), "persons-skip")
 
 
 def load_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All batches onto the stored index under upsert; writes documents and rejects."""
     return _finish_load(spark, _load(spark, base_dir, "upsert"), "persons-upsert")
 
 
 def load_recreate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Discard the stored index, then load all batches under replace."""
     docs = _finish_load(spark, _load(spark, base_dir, "replace", recreate=True), "persons-recreate")
     return docs.select(*DOCUMENT_COLUMNS[:-2], F.lit(None).cast("string").alias("source"),
                        F.lit(None).cast("timestamp").alias("updated_at"))
 
 
 def load_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All batches with no key: every row a new document beside the stored ones."""
     return _finish_load(spark, _load(spark, base_dir, "replace", key=[]), "persons-append").select(
         *DOCUMENT_COLUMNS
     )
 
 
 def load_single_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fresh index keyed on the name column alone, under replace."""
     load = load_documents(persons(spark, base_dir), key=["name"], strategy="replace", index_name="persons")
     return _finish_load(spark, load, "persons-by-name")
 
@@ -175,6 +187,7 @@ def load_with_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merged_term_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Document frequency and total term count per field, analyzer and term of the merged index."""
     return document_frequency(load_with_terms(spark, base_dir))
 
 
@@ -210,26 +223,31 @@ def _new_and_old(spark: SparkSession, base_dir: str):
 
 
 def skip_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which id the skip rule keeps from where: stored, or the first batch row."""
     new, old = _new_and_old(spark, base_dir)
     return _origin(M.merge_skip(old, new))
 
 
 def replace_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which id the replace rule keeps from where: the latest batch row, or stored."""
     new, old = _new_and_old(spark, base_dir)
     return _origin(M.merge_replace(old, new))
 
 
 def upsert_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The merged fields of every id under upsert."""
     new, old = _new_and_old(spark, base_dir)
     return M.merge_upsert(old, new).select("_id", "age", "description", "decimal", "attrs", "source")
 
 
 def append_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored documents plus one new document per batch row."""
     new = doc_normalize(persons(spark, base_dir))
     return _origin(M.merge_append(stored_documents(spark, base_dir), new))
 
 
 def recreate_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest batch row per id when the stored index is discarded; written with overwrite."""
     new, _ = _new_and_old(spark, base_dir)
     out = run_dir(spark, "recreate")
     M.merge_replace(None, new).select("_id", "seq").write.mode("overwrite").parquet(out)
@@ -359,26 +377,32 @@ def person_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyword_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each person document's description as one keyword term."""
     return single_analyzer_terms(person_documents(spark, base_dir), "description", "keyword")
 
 
 def standard_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard word terms of each person document's description."""
     return single_analyzer_terms(person_documents(spark, base_dir), "description", "standard")
 
 
 def ngram_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Character 1- and 2-grams of each person document's name."""
     return single_analyzer_terms(person_documents(spark, base_dir), "name", "ngram")
 
 
 def analyzed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword, standard and n-gram terms of name and description."""
     return term_table(person_documents(spark, base_dir), {"name": ["ngram"], "description": ["ngram"]})
 
 
 def stored_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword and standard terms of the stored index's name and description."""
     return term_table(stored_documents(spark, base_dir), {"name": [], "description": []})
 
 
 def corpus_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard term counts of the shared document corpus."""
     docs = read_table(spark, base_dir, "documents")
     return single_analyzer_terms(docs, "text", "standard", id_col="doc_id")
 

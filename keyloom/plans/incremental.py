@@ -19,6 +19,7 @@ from keyloom.plans.loads import load_documents, read_or_none
 
 
 def committed_batches(spark: SparkSession, target: str) -> list[int]:
+    """Batch numbers recorded in the target's commit log."""
     log = read_or_none(spark, f"{target}/commits")
     if log is None:
         return []

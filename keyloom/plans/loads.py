@@ -44,6 +44,7 @@ def key_rejects(batch: DataFrame, key: Sequence[str], reject_empty: bool = False
 
 
 def accepted_rows(batch: DataFrame, key: Sequence[str], reject_empty: bool = False) -> DataFrame:
+    """Rows whose key parts are all present (and, with ``reject_empty``, not empty)."""
     cond = F.lit(True)
     for k in key:
         cond = cond & F.col(f"`{k}`").isNotNull()
@@ -104,6 +105,7 @@ def load_documents(
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when there is none yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:

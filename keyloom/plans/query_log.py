@@ -22,6 +22,7 @@ from keyloom.sources.documents import write_documents
 
 
 def query_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw query log in a UTC session."""
     use_utc(spark)
     return read_table(spark, base_dir, "query_log")
 
@@ -36,10 +37,12 @@ def requests(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
 
 
 def request_time(c: str = "sttime") -> Column:
+    """The request time read from its text by the four accepted formats."""
     return parse_multi_format(F.col(c))
 
 
 def dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log with re-sent requests removed."""
     return requests(spark, base_dir)
 
 
@@ -58,6 +61,7 @@ def time_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, users and distinct queries per UTC day and country."""
     rows = requests(spark, base_dir, "sttime", "country", "uid", "query")
     ts = request_time()
     return (
@@ -88,6 +92,7 @@ def hot_uids(spark: SparkSession, base_dir: str, min_share: float = HOT_SHARE) -
 
 
 def property_facets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per property key and value of the nested properties map."""
     rows = requests(spark, base_dir, "properties")
     entries = rows.select("request_id", F.explode("properties").alias("prop_key", "vals"))
     values = entries.select(
@@ -97,6 +102,7 @@ def property_facets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def intension_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per labelled intent and country (NULL label for unlabelled requests)."""
     rows = requests(spark, base_dir, "country", "intension")
     labels = F.when(F.col("intension").isNull(), F.array(F.lit(None).cast("string"))).otherwise(
         F.array_distinct("intension")
@@ -112,6 +118,7 @@ SESSION_GAP = "30 minutes"
 
 
 def uid_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User sessions split by more than 30 minutes of inactivity."""
     rows = requests(spark, base_dir, "uid", "sttime", "query").withColumn("ts", request_time())
     rows = rows.where(F.col("uid").isNotNull() & F.col("ts").isNotNull())
     return sessionize(
@@ -134,6 +141,7 @@ def late_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def region_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request counts over country, province and city with subtotals and a grand total."""
     rows = requests(spark, base_dir, "country", "province", "city").withColumn(
         "country", country_code(F.col("country"))
     )
@@ -156,6 +164,7 @@ def query_log_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sttime_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct time text with its reading."""
     return query_log(spark, base_dir).select("sttime").distinct().select("sttime", request_time().alias("ts"))
 
 
@@ -163,6 +172,7 @@ def sttime_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalized_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests and users per query normal form (case and spacing folded)."""
     rows = requests(spark, base_dir, "query", "uid").where(F.col("query").isNotNull())
     return rows.groupBy(normal_form(F.col("query")).alias("query_norm")).agg(
         F.count(F.lit(1)).alias("n_requests"), F.countDistinct("uid").alias("n_uids")
@@ -206,6 +216,7 @@ def top_terms_by_country(spark: SparkSession, base_dir: str, k: int = TOP_TERMS)
 
 
 def approx_daily_uids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct users per UTC day."""
     rows = query_log(spark, base_dir).select("uid", request_time().alias("ts"))
     rows = rows.where(F.col("ts").isNotNull() & F.col("uid").isNotNull())
     return rows.groupBy(F.col("ts").cast("date").alias("day")).agg(
@@ -250,6 +261,7 @@ def top_queries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of query length per country."""
     rows = requests(spark, base_dir, "country", "query").where(F.col("query").isNotNull())
     q = quantiles(F.char_length("query"), [0.5, 0.9, 0.99])
     return rows.groupBy(country_code(F.col("country")).alias("country")).agg(q.alias("q")).select(
@@ -262,6 +274,7 @@ SAMPLE_SEED = 20240427
 
 
 def country_sample(spark: SparkSession, base_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A reproducible one-in-a-hundred sample of requests per country."""
     rows = requests(spark, base_dir, "country").select(
         "request_id", country_code(F.col("country")).alias("country")
     )

@@ -8,8 +8,10 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
+    """The text of one reference SQL file."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
+    """Names of all reference SQL files."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

@@ -16,16 +16,19 @@ def _source(base_dir: str, name: str) -> tuple[str, str]:
 
 
 def stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """De-duplicate the query log read as a stream."""
     out = run_dir(spark, "stream-dedup")
     return dedup_requests(spark, *_source(base_dir, "query_log"), f"{out}/rows", f"{out}/checkpoint")
 
 
 def stream_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly request and user counts of the query log read as a stream."""
     out = run_dir(spark, "stream-hourly")
     return hourly_counts(spark, *_source(base_dir, "query_log"), f"{out}/tables", f"{out}/checkpoint")
 
 
 def stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the person feed read as a stream into the stored index."""
     use_utc(spark)
     out = run_dir(spark, "stream-upsert")
     stored = read_table(spark, base_dir, "stored_documents")
@@ -36,6 +39,7 @@ def stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_kv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the key-value feed read as a stream to a cell table."""
     out = run_dir(spark, "stream-kv")
     return stream_puts(
         spark, *_source(base_dir, "kv_puts"), f"{out}/table", f"{out}/checkpoint",

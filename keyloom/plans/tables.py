@@ -31,6 +31,7 @@ REPORTED_TABLES = [
 
 
 def scan_query_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The query log as stored."""
     return parquet_scan(spark, f"{base_dir.rstrip('/')}/query_log.parquet")
 
 
@@ -58,6 +59,7 @@ def typed_persons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Footer schema of every file of the loader's input tables."""
     base = base_dir.rstrip("/")
     return schema_report(spark, {t: f"{base}/{t}.parquet" for t in REPORTED_TABLES})
 
@@ -80,12 +82,14 @@ def _partitioned_records(spark: SparkSession, base_dir: str) -> str:
 
 
 def partitioned_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The record table written partitioned by part and read back."""
     name = _partitioned_records(spark, base_dir)
     columns = read_table(spark, base_dir, "part_records").columns
     return spark.table(name).select(*columns)
 
 
 def pruned_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Partition p1 of the partitioned record table, read with pruning."""
     name = _partitioned_records(spark, base_dir)
     columns = read_table(spark, base_dir, "part_records").columns
     return read_partition(spark, name, "part", "p1").select(*columns)
@@ -107,5 +111,6 @@ def nested_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def part_record_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The record table with its *__date columns read as timestamps."""
     use_utc(spark)
     return date_suffix_typing(read_table(spark, base_dir, "part_records"))
