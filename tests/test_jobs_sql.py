@@ -34,6 +34,7 @@ CASES = [
     (cells.stored_cell_stats, "cell_qualifier_stats"),
     (cells.kv_load, "kv_current"),
     (cells.kv_history, "kv_history"),
+    (cells.kv_rowkey_days, "rowkey_days"),
     (query_log.sttime_readings, "sttime_readings"),
     (query_log.daily_counts, "daily_counts"),
     (query_log.hot_uids, "hot_uids"),
