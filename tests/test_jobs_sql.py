@@ -65,6 +65,8 @@ CASES = [
     (tables.pruned_partition, "part_records_p1"),
     (tables.nested_roundtrip, "nested_rows"),
     (tables.nested_rebuild, "nested_records"),
+    (tables.part_record_dates, "record_dates"),
+    (cells.part_record_documents, "record_documents"),
     (query_log.postings, "postings"),
     (documents.distinct_persons, "distinct_persons"),
     (documents.standard_terms, "standard_terms"),
