@@ -26,6 +26,10 @@ CASES = [
     (documents.load_replace, "replace_load"),
     (documents.load_skip, "skip_load"),
     (documents.load_upsert, "upsert_load"),
+    (documents.upsert_decision, "upsert_fields"),
+    (documents.load_with_terms, "merged_terms"),
+    (documents.merged_term_frequency, "merged_term_frequency"),
+    (cells.cell_sink, "current_cells"),
     (documents.name_variant_groups, "name_variant_groups"),
     (documents.corpus_terms, "corpus_terms"),
     (documents.keyword_terms, "keyword_terms"),
