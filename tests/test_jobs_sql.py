@@ -34,6 +34,8 @@ CASES = [
     (documents.corpus_terms, "corpus_terms"),
     (documents.keyword_terms, "keyword_terms"),
     (documents.ngram_terms, "ngram_terms"),
+    (documents.analyzed_fields, "analyzed_fields"),
+    (cells.part_record_cells, "record_cells"),
     (cells.current_stored_cells, "current_cells"),
     (cells.stored_cell_stats, "cell_qualifier_stats"),
     (cells.kv_load, "kv_current"),
