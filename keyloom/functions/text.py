@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,13 +54,43 @@ def register_analyzer(name: str, fn: Callable[[Column], Column]) -> None:
 
 
 @F.pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form; Spark has no built-in for it, so this runs on Arrow batches."""
+def _nfc_arrow(s: pd.Series) -> pd.Series:
+    """Unicode NFC on Arrow batches, for a JVM without ICU4J."""
     import unicodedata
 
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 
 
+_JVM_NFC: dict[str, bool] = {}
+
+
+def _jvm_nfc_available(spark: SparkSession) -> bool:
+    """Whether ICU4J (shipped with Spark for collations) is on the classpath."""
+    app = spark.sparkContext.applicationId
+    if app not in _JVM_NFC:
+        try:
+            spark.sql(f"SELECT reflect('{_ICU_NORMALIZER}', 'compose', 'a', false)").collect()
+            _JVM_NFC[app] = True
+        except Exception:
+            _JVM_NFC[app] = False
+    return _JVM_NFC[app]
+
+
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
+
+def nfc(c: Column) -> Column:
+    """Unicode NFC form. Spark has no built-in for it; ICU4J's composition
+    (which Spark ships for collations) is called inside the JVM, so the
+    expression needs no Python worker. Without ICU4J an Arrow UDF is used."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None and _jvm_nfc_available(spark):
+        composed = F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), c, F.lit(False))
+        return F.when(c.isNotNull(), composed)
+    ship_package(spark)
+    return _nfc_arrow(c)
+
+
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (``trim`` removes only ' ')."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
@@ -69,13 +99,11 @@ def strip_space(c: Column) -> Column:
 def normal_form(c: Column) -> Column:
     """Case- and spacing-insensitive form: NFC, lower-cased, trimmed, inner runs
     of white space collapsed to one space."""
-    ship_package()
     return strip_space(F.regexp_replace(F.lower(nfc(c)), r"(?U)\s+", " "))
 
 
 def name_normal_form(c: Column) -> Column:
     """Person-name form: NFC, trimmed, lower-cased."""
-    ship_package()
     return F.lower(strip_space(nfc(c)))
 
 

@@ -172,10 +172,15 @@ def sttime_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalized_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests and users per query normal form (case and spacing folded)."""
+    """Requests and users per query normal form (case and spacing folded).
+
+    Requests are first counted per (exact query, user), so the Unicode
+    normalisation (the one Python step) runs once per distinct pair instead
+    of once per request, and the shuffle carries counts, not rows."""
     rows = requests(spark, base_dir, "query", "uid").where(F.col("query").isNotNull())
-    return rows.groupBy(normal_form(F.col("query")).alias("query_norm")).agg(
-        F.count(F.lit(1)).alias("n_requests"), F.countDistinct("uid").alias("n_uids")
+    per_text = rows.groupBy("query", "uid").agg(F.count(F.lit(1)).alias("n"))
+    return per_text.groupBy(normal_form(F.col("query")).alias("query_norm")).agg(
+        F.sum("n").cast("long").alias("n_requests"), F.countDistinct("uid").alias("n_uids")
     )
 
 
@@ -251,12 +256,16 @@ TOP_QUERY_FLOOR = 0.00075
 def top_queries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequent normalised queries (over rows, re-sends included). Counts are
     summed with map-side partial aggregation, so they are exact; the cut-off
-    sits between the must-report (0.1%) and must-not-report (0.05%) shares."""
-    norms = query_log(spark, base_dir).where(F.col("query").isNotNull()).select(
-        normal_form(F.col("query")).alias("query_norm")
+    sits between the must-report (0.1%) and must-not-report (0.05%) shares.
+    Exact texts are counted first, so the Unicode normalisation runs once per
+    distinct text."""
+    per_text = (
+        query_log(spark, base_dir).where(F.col("query").isNotNull()).groupBy("query").agg(F.count(F.lit(1)).alias("n"))
+    )
+    total = per_text.select(F.sum("n")).scalar()
+    counts = per_text.groupBy(normal_form(F.col("query")).alias("query_norm")).agg(
+        F.sum("n").cast("long").alias("est_count")
     )
-    total = norms.select(F.count(F.lit(1))).scalar()
-    counts = norms.groupBy("query_norm").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.where(F.col("est_count") >= total * F.lit(TOP_QUERY_FLOOR))
 
 

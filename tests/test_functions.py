@@ -106,3 +106,14 @@ def test_index_name_rules():
     for bad in ["_x", "a b", "", "-a"]:
         with pytest.raises(ValueError):
             check_index_name(bad)
+
+
+def test_nfc_composes_in_the_jvm(spark):
+    from keyloom.functions.text import nfc
+
+    # decomposed e + combining acute, and a NULL
+    df = spark.createDataFrame([("Café",), (None,), ("가",)], "s string")
+    out = df.select(nfc(F.col("s")).alias("n"), normal_form(F.col("s")).alias("q"))
+    assert [tuple(r) for r in out.collect()] == [("Café", "café"), (None, None), ("가", "가")]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan
