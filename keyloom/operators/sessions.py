@@ -6,20 +6,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(events: DataFrame, user: str, ts: str, gap: str = "30 minutes", extra_aggs=()) -> DataFrame:
-    """Split each user's events into sessions: a gap longer than ``gap`` starts a
-    new one (a gap of exactly ``gap`` stays). Uses Spark's session windows,
-    which merge sessions inside each task before the shuffle, so a very active
-    user arrives at the final merge as a few partial sessions, not all events."""
-    return (
-        events.groupBy(user, F.session_window(ts, gap).alias("__s"))
-        .agg(
-            F.min(ts).alias("start_ts"),
-            F.max(ts).alias("end_ts"),
-            F.count(F.lit(1)).alias("n_requests"),
-            *extra_aggs,
-        )
-        .drop("__s")
+def sessionize(
+    events: DataFrame,
+    user: str,
+    ts: str,
+    gap_seconds: int = 1800,
+    bucket_seconds: int = 300,
+    distinct_col: str | None = None,
+) -> DataFrame:
+    """Split each user's events into sessions: a gap longer than ``gap_seconds``
+    starts a new one (a gap of exactly that length stays in the session).
+
+    One user may hold a large share of all events, so no step groups a whole
+    user's events:
+
+    1. Events are cut into time buckets of ``bucket_seconds``; Spark's session
+       windows find the sessions inside each (user, bucket), so a task holds one
+       bucket of one user.
+    2. The local sessions (at most a few per active bucket) are stitched per
+       user in start order: a local session starting more than the gap after
+       the previous one ended opens a new session.
+    3. With ``distinct_col``, each event is matched to its local session by an
+       equi-join on (user, bucket) plus a range filter, and distinct values
+       are counted per session with partial aggregation.
+
+    Returns ``user, start_ts, end_ts, n_requests`` (and ``n_distinct_<col>``
+    as ``n_distinct_queries`` when the column is ``query``).
+    """
+    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
+    keyed = events.withColumn("__bucket", bucket)
+    local = keyed.groupBy(user, "__bucket", F.session_window(ts, f"{int(gap_seconds)} seconds").alias("__w")).agg(
+        F.min(ts).alias("__ls"), F.max(ts).alias("__le"), F.count(F.lit(1)).alias("__n")
+    ).drop("__w")
+    by_start = Window.partitionBy(user).orderBy("__ls", "__bucket")
+    prev_end = F.lag("__le").over(by_start)
+    opens = F.when(prev_end.isNull() | (F.col("__ls") > prev_end + gap), 1).otherwise(0)
+    local = local.withColumn("__open", opens).withColumn(
+        "__sid", F.sum("__open").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    sessions = local.groupBy(user, "__sid").agg(
+        F.min("__ls").alias("start_ts"), F.max("__le").alias("end_ts"), F.sum("__n").cast("long").alias("n_requests")
+    )
+    if distinct_col is None:
+        return sessions.drop("__sid")
+    spans = local.select(user, "__bucket", "__ls", "__le", "__sid")
+    matched = keyed.select(user, "__bucket", F.col(ts).alias("__t"), distinct_col).join(spans, [user, "__bucket"])
+    matched = matched.where(F.col("__t").between(F.col("__ls"), F.col("__le")))
+    name = "n_distinct_queries" if distinct_col == "query" else f"n_distinct_{distinct_col}"
+    distinct = matched.groupBy(user, "__sid").agg(F.countDistinct(distinct_col).alias(name))
+    return sessions.join(distinct, [user, "__sid"], "left").select(
+        user, "start_ts", "end_ts", "n_requests", F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
     )
 
 

@@ -114,16 +114,14 @@ def intension_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-SESSION_GAP = "30 minutes"
+SESSION_GAP_SECONDS = 30 * 60
 
 
 def uid_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """User sessions split by more than 30 minutes of inactivity."""
     rows = requests(spark, base_dir, "uid", "sttime", "query").withColumn("ts", request_time())
     rows = rows.where(F.col("uid").isNotNull() & F.col("ts").isNotNull())
-    return sessionize(
-        rows, "uid", "ts", SESSION_GAP, extra_aggs=[F.countDistinct("query").alias("n_distinct_queries")]
-    )
+    return sessionize(rows, "uid", "ts", SESSION_GAP_SECONDS, distinct_col="query")
 
 
 def late_report(spark: SparkSession, base_dir: str) -> DataFrame:

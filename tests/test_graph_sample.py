@@ -87,3 +87,42 @@ def test_distinct_estimate_close(spark):
     for d, n in exact.items():
         assert abs(got[d] - n) <= 0.05 * n
     assert got[9] == 57
+
+
+def _brute_sessions(events, gap):
+    out = []
+    by_user = {}
+    for u, t, q in events:
+        by_user.setdefault(u, []).append((t, q))
+    for u, evs in by_user.items():
+        evs.sort()
+        cur = None
+        for t, q in evs:
+            if cur is None or t - cur["end"] > gap:
+                if cur:
+                    out.append(cur)
+                cur = {"u": u, "start": t, "end": t, "n": 0, "qs": set()}
+            cur["end"] = t
+            cur["n"] += 1
+            cur["qs"].add(q)
+        out.append(cur)
+    return sorted((s["u"], s["start"], s["end"], s["n"], len(s["qs"])) for s in out)
+
+
+def test_sessions_match_brute_force_across_bucket_edges(spark):
+    import datetime
+
+    from keyloom.operators.sessions import sessionize
+
+    rnd = random.Random(5)
+    base = datetime.datetime(2024, 1, 1)
+    events = []
+    for u in ["hot", "a", "b"]:
+        t = 0
+        for _ in range(400 if u == "hot" else 60):
+            t += rnd.choice([1, 59, 600, 1800, 1800, 1801, 3600, 5])
+            events.append((u, base + datetime.timedelta(seconds=t), f"q{rnd.randrange(5)}"))
+    df = spark.createDataFrame(events, "uid string, ts timestamp, query string")
+    got = sessionize(df, "uid", "ts", 1800, bucket_seconds=120, distinct_col="query")
+    rows = sorted((r["uid"], r["start_ts"], r["end_ts"], r["n_requests"], r["n_distinct_queries"]) for r in got.collect())
+    assert rows == _brute_sessions(events, datetime.timedelta(seconds=1800))
