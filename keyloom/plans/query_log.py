@@ -183,11 +183,23 @@ def normalized_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every standard term, the sorted distinct requests whose query holds it."""
+    """For every standard term, the sorted distinct requests whose query holds it.
+
+    Lists are built and sorted in pieces per (term, first two characters of
+    the request id) by many tasks; the pieces of a term are then joined in
+    prefix order, which is already the sorted order, so no task sorts a whole
+    term's list. The list itself is the output row, so a term found in most
+    requests still makes one large row."""
     rows = requests(spark, base_dir, "query")
     pairs = rows.select("request_id", F.explode(standard_terms(F.col("query"))).alias("term")).distinct()
-    return pairs.groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.array_sort(F.collect_list("request_id")).alias("postings")
+    pieces = pairs.groupBy("term", F.substring("request_id", 1, 2).alias("__p")).agg(
+        F.count(F.lit(1)).alias("__n"), F.array_sort(F.collect_list("request_id")).alias("__ids")
+    )
+    return pieces.groupBy("term").agg(
+        F.sum("__n").cast("long").alias("n_docs"),
+        F.flatten(
+            F.transform(F.array_sort(F.collect_list(F.struct("__p", "__ids"))), lambda x: x["__ids"])
+        ).alias("postings"),
     )
 
 
