@@ -201,3 +201,18 @@ def row_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_persons"), F.sum("n").cast("long").alias("n_rows"))
         .where(F.col("n_persons") >= 2)
     )
+
+
+def version_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many versions the stored cell table keeps per family and qualifier:
+    cells, all versions, the most versions of one cell and the cells holding
+    more than one, to size version retention of the wide-column table."""
+    per_cell = _stored_cells(spark, base_dir).groupBy("row_key", "family", "qualifier").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_cell.groupBy("family", "qualifier").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.sum("n").cast("long").alias("n_versions"),
+        F.max("n").cast("long").alias("max_versions"),
+        F.count(F.when(F.col("n") > 1, 1)).alias("n_multi_version"),
+    )

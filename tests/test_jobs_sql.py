@@ -77,6 +77,7 @@ CASES = [
     (documents.distinct_persons, "distinct_persons"),
     (documents.standard_terms, "standard_terms"),
     (cells.row_key_collisions, "row_key_collisions"),
+    (cells.version_counts, "version_counts"),
     (cells.stored_rows, "stored_rows"),
     (query_log.top_terms_by_country, "top_terms_by_country"),
     (query_log.dedup, "request_dedup"),
