@@ -20,25 +20,37 @@ def sessionize(
     One user may hold a large share of all events, so no step groups a whole
     user's events:
 
-    1. Events are cut into time buckets of ``bucket_seconds``; Spark's session
-       windows find the sessions inside each (user, bucket), so a task holds one
-       bucket of one user.
+    1. Events are cut into time buckets of ``bucket_seconds``; a window over
+       each (user, bucket), ordered by time, numbers the local sessions, so a
+       task holds one bucket of one user.
     2. The local sessions (at most a few per active bucket) are stitched per
        user in start order: a local session starting more than the gap after
        the previous one ended opens a new session.
-    3. With ``distinct_col``, each event is matched to its local session by an
-       equi-join on (user, bucket) plus a range filter, and distinct values
-       are counted per session with partial aggregation.
+    3. With ``distinct_col``, distinct values are first reduced per local
+       session on the partitioning the window already made (no shuffle),
+       then mapped to their session and counted with partial aggregation.
 
-    Returns ``user, start_ts, end_ts, n_requests`` (and ``n_distinct_<col>``
-    as ``n_distinct_queries`` when the column is ``query``).
+    Returns ``user, start_ts, end_ts, n_requests`` (and ``n_distinct_<col>``,
+    named ``n_distinct_queries`` for the column ``query``).
     """
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
     bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
-    keyed = events.withColumn("__bucket", bucket)
-    local = keyed.groupBy(user, "__bucket", F.session_window(ts, f"{int(gap_seconds)} seconds").alias("__w")).agg(
+    in_bucket = Window.partitionBy(user, "__bucket").orderBy(ts)
+    prev = F.lag(ts).over(in_bucket)
+    keyed = (
+        events.withColumn("__bucket", bucket)
+        .withColumn("__new", F.when(prev.isNull() | (F.col(ts) > prev + gap), 1).otherwise(0))
+        .withColumn("__lid", F.sum("__new").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    )
+    # Everything below derives from one aggregate on the window's partitioning,
+    # so the shuffle of the events happens once and is reused by each branch.
+    extra = [distinct_col] if distinct_col else []
+    per_local = keyed.groupBy(user, "__bucket", "__lid", *extra).agg(
         F.min(ts).alias("__ls"), F.max(ts).alias("__le"), F.count(F.lit(1)).alias("__n")
-    ).drop("__w")
+    )
+    local = per_local.groupBy(user, "__bucket", "__lid").agg(
+        F.min("__ls").alias("__ls"), F.max("__le").alias("__le"), F.sum("__n").alias("__n")
+    )
     by_start = Window.partitionBy(user).orderBy("__ls", "__bucket")
     prev_end = F.lag("__le").over(by_start)
     opens = F.when(prev_end.isNull() | (F.col("__ls") > prev_end + gap), 1).otherwise(0)
@@ -50,11 +62,14 @@ def sessionize(
     )
     if distinct_col is None:
         return sessions.drop("__sid")
-    spans = local.select(user, "__bucket", "__ls", "__le", "__sid")
-    matched = keyed.select(user, "__bucket", F.col(ts).alias("__t"), distinct_col).join(spans, [user, "__bucket"])
-    matched = matched.where(F.col("__t").between(F.col("__ls"), F.col("__le")))
     name = "n_distinct_queries" if distinct_col == "query" else f"n_distinct_{distinct_col}"
-    distinct = matched.groupBy(user, "__sid").agg(F.countDistinct(distinct_col).alias(name))
+    mapping = local.select(user, "__bucket", "__lid", "__sid")
+    distinct = (
+        per_local.select(user, "__bucket", "__lid", distinct_col)
+        .join(mapping, [user, "__bucket", "__lid"])
+        .groupBy(user, "__sid")
+        .agg(F.countDistinct(distinct_col).alias(name))
+    )
     return sessions.join(distinct, [user, "__sid"], "left").select(
         user, "start_ts", "end_ts", "n_requests", F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
     )
