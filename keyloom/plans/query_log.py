@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyloom.functions.temporal import parse_multi_format
 from keyloom.functions.text import country_code, normal_form, standard_terms, strip_space
@@ -29,11 +30,16 @@ def query_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def requests(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     """One row per request_id with the given columns (all when none given).
-    Selecting first lets the scan read only those columns."""
+    Selecting first lets the scan read only those columns. Rows sharing a
+    request_id are identical copies, so a plain ``distinct`` (a hash
+    aggregate on the row) removes re-sends; map columns cannot be hashed, so
+    with one of them the rows are de-duplicated on request_id instead."""
     log = query_log(spark, base_dir)
     if cols:
         log = log.select("request_id", *[c for c in cols if c != "request_id"])
-    return log.dropDuplicates(["request_id"])
+    if any(isinstance(f.dataType, T.MapType) for f in log.schema.fields):
+        return log.dropDuplicates(["request_id"])
+    return log.distinct()
 
 
 def request_time(c: str = "sttime") -> Column:
