@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.session import shared_dir
+
 
 def sessionize(
     events: DataFrame,
@@ -42,12 +44,15 @@ def sessionize(
         .withColumn("__new", F.when(prev.isNull() | (F.col(ts) > prev + gap), 1).otherwise(0))
         .withColumn("__lid", F.sum("__new").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     )
-    # Everything below derives from one aggregate on the window's partitioning,
-    # so the shuffle of the events happens once and is reused by each branch.
+    # Everything below derives from one aggregate on the window's partitioning
+    # (one row per local session and distinct value, far fewer than events).
+    # It is checkpointed to the shared folder, so the events are read and
+    # shuffled once however many branches use it.
     extra = [distinct_col] if distinct_col else []
+    shared_dir(events.sparkSession)
     per_local = keyed.groupBy(user, "__bucket", "__lid", *extra).agg(
         F.min(ts).alias("__ls"), F.max(ts).alias("__le"), F.count(F.lit(1)).alias("__n")
-    )
+    ).checkpoint()
     local = per_local.groupBy(user, "__bucket", "__lid").agg(
         F.min("__ls").alias("__ls"), F.max("__le").alias("__le"), F.sum("__n").alias("__n")
     )
