@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test
+"""SQL (DuckDB dialect) stating what some jobs return, used to test
 them: each file is named for what it computes and reads the input tables as
 views under their own names."""
 
@@ -7,11 +7,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The text of one reference SQL file."""
+def expected_sql(name: str) -> str:
+    """The text of one expected-result SQL file."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
-    """Names of all reference SQL files."""
+    """Names of all expected-result SQL files."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

@@ -1,4 +1,4 @@
-"""Jobs over the sf0.01 tables against their reference SQL run in DuckDB."""
+"""Jobs over the sf0.01 tables against their expected-result SQL run in DuckDB."""
 
 import glob
 import os
@@ -6,7 +6,7 @@ import os
 import pytest
 
 from keyloom.plans import cells, documents, orders, query_log, streams, tables
-from keyloom.plans.sql import reference_sql
+from keyloom.plans.sql import expected_sql
 
 from helpers import duck_rows, rows
 
@@ -100,14 +100,14 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[c[1] + ":" + c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, duck, job, sql_name):
+def test_job_matches_expected_sql(spark, sf001, duck, job, sql_name):
     got = job(spark, sf001)
-    cur = duck.execute(reference_sql(sql_name))
+    cur = duck.execute(expected_sql(sql_name))
     assert got.columns == [d[0] for d in cur.description]
-    assert rows(got) == duck_rows(duck, reference_sql(sql_name))
+    assert rows(got) == duck_rows(duck, expected_sql(sql_name))
 
 
-def test_late_rows_match_reference_sql(spark, sf001):
+def test_late_rows_match_expected_sql(spark, sf001):
     import duckdb
 
     from keyloom.operators.sessions import late_rows
@@ -120,7 +120,7 @@ def test_late_rows_match_reference_sql(spark, sf001):
         f"FROM read_parquet('{path}', file_row_number = true)"
     )
     got = query_log.late_report(spark, sf001)
-    assert rows(got) == duck_rows(con, reference_sql("late_rows"))
+    assert rows(got) == duck_rows(con, expected_sql("late_rows"))
     # small chunks give the same flags as one chunk per file
     scan = spark.read.parquet(path).select("request_id", "sttime", "_metadata")
     one = late_rows(scan, query_log.request_time(), 3600).select("request_id", "__pos", "late")
