@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.plans.loads import load_documents, read_or_none
+from keyloom.sources.documents import default_buckets, open_bucketed_documents, write_bucketed_documents
 
 
 def committed_batches(spark: SparkSession, target: str) -> list[int]:
@@ -75,16 +76,23 @@ def apply_document_batches(
     order_by: str = "seq",
     stop_after: int | None = None,
     batch_col: str = "batch_no",
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Document load committed batch by batch. Rejected rows do not depend on
-    the table, so all batches' rejects are written once, partitioned by batch
+    """Document load committed batch by batch. Every version is written
+    bucketed by ``_id``, so the next batch's merge reads the table bucket by
+    bucket and shuffles only the batch. Rejected rows do not depend on the
+    table, so all batches' rejects are written once, partitioned by batch
     (rewriting them on a restart gives the same folders)."""
+    buckets = buckets or default_buckets(spark)
     first = load_documents(batches, key=key, strategy=strategy, order_by=order_by)
     if first.rejects is not None:
         first.rejects.write.mode("overwrite").partitionBy(batch_col).parquet(f"{target}/rejects")
 
     def step(current, batch, out):
         load = load_documents(batch, existing=current, key=key, strategy=strategy, order_by=order_by)
-        load.documents.write.mode("overwrite").parquet(out)
+        write_bucketed_documents(load.documents, out, buckets)
 
-    return apply_batches(spark, batches, stored, target, step, batch_col=batch_col, stop_after=stop_after)
+    return apply_batches(
+        spark, batches, stored, target, step, batch_col=batch_col, stop_after=stop_after,
+        read_version=lambda path: open_bucketed_documents(spark, path, buckets),
+    )
