@@ -13,16 +13,18 @@ from keyloom.operators.cells import CELL_COLUMNS, CELL_KEY
 from keyloom.plans.loads import load_documents
 from keyloom.session import use_utc
 from keyloom.sources.cellstore import create_cell_table, write_cells
+from keyloom.sources.documents import open_bucketed_documents, write_bucketed_documents
 from keyloom.streaming.common import CommitLog, parquet_stream, run_until_caught_up
 
 
 class VersionedTable:
     """A table kept as one folder per committed batch id plus a commit log."""
 
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None):
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None, bucketed: bool = False):
         self.spark = spark
         self.root = root
         self.initial = initial
+        self.bucketed = bucketed
         self.log = CommitLog(spark, f"{root}/commits")
 
     def version_path(self, batch_id: int) -> str:
@@ -32,6 +34,8 @@ class VersionedTable:
         last = self.log.latest()
         if last is None:
             return self.initial
+        if self.bucketed:
+            return open_bucketed_documents(self.spark, self.version_path(last))
         return self.spark.read.parquet(self.version_path(last))
 
     def is_committed(self, batch_id: int) -> bool:
@@ -51,17 +55,18 @@ def stream_documents(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge each micro-batch of the feed into the document table under
-    ``strategy``. A micro-batch already committed (a replay after a restart)
+    ``strategy``. Versions are bucketed by ``_id``, so a micro-batch's merge
+    shuffles only the micro-batch. A micro-batch already committed (a replay after a restart)
     is skipped; one that stopped half way is redone from the previous
     version. Rejected rows go to ``rejects/<batch id>``."""
     use_utc(spark)
-    table = VersionedTable(spark, root, stored)
+    table = VersionedTable(spark, root, stored, bucketed=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):
             return
         load = load_documents(batch, existing=table.current(), key=key, strategy=strategy, order_by=order_by)
-        load.documents.write.mode("overwrite").parquet(table.version_path(batch_id))
+        write_bucketed_documents(load.documents, table.version_path(batch_id))
         if load.rejects is not None:
             load.rejects.write.mode("overwrite").parquet(f"{root}/rejects/{batch_id}")
         table.log.record(batch_id)
