@@ -83,7 +83,7 @@ def apply_document_batches(
     bucket and shuffles only the batch. Rejected rows do not depend on the
     table, so all batches' rejects are written once, partitioned by batch
     (rewriting them on a restart gives the same folders)."""
-    buckets = buckets or default_buckets(spark)
+    buckets = buckets or default_buckets(spark, stored)
     first = load_documents(batches, key=key, strategy=strategy, order_by=order_by)
     if first.rejects is not None:
         first.rejects.write.mode("overwrite").partitionBy(batch_col).parquet(f"{target}/rejects")

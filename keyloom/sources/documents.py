@@ -58,12 +58,18 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     return lines.select(F.from_json("value", schema).alias("d")).select("d.*")
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """Buckets of a document table kept across loads: the session's shuffle
-    partition count, which a cluster sizes to its data (aim for about the
-    table size divided by 512 MB). Every load then joins on ``_id`` without
+ROWS_PER_BUCKET = 2_000_000
+
+
+def default_buckets(spark: SparkSession, table: DataFrame | None = None) -> int:
+    """Buckets of a document table kept across loads: one per two million
+    documents of ``table`` (a footer-level count), at most the session's
+    shuffle partition count. Every load then joins on ``_id`` without
     shuffling the table, only the batch."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if table is None:
+        return limit
+    return max(1, min(limit, -(-table.count() // ROWS_PER_BUCKET)))
 
 
 def bucketed_table_name(path: str) -> str:

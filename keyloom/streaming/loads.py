@@ -13,7 +13,7 @@ from keyloom.operators.cells import CELL_COLUMNS, CELL_KEY
 from keyloom.plans.loads import load_documents
 from keyloom.session import use_utc
 from keyloom.sources.cellstore import create_cell_table, write_cells
-from keyloom.sources.documents import open_bucketed_documents, write_bucketed_documents
+from keyloom.sources.documents import default_buckets, open_bucketed_documents, write_bucketed_documents
 from keyloom.streaming.common import CommitLog, parquet_stream, run_until_caught_up
 
 
@@ -25,6 +25,7 @@ class VersionedTable:
         self.root = root
         self.initial = initial
         self.bucketed = bucketed
+        self.buckets = default_buckets(spark, initial) if bucketed else None
         self.log = CommitLog(spark, f"{root}/commits")
 
     def version_path(self, batch_id: int) -> str:
@@ -35,7 +36,7 @@ class VersionedTable:
         if last is None:
             return self.initial
         if self.bucketed:
-            return open_bucketed_documents(self.spark, self.version_path(last))
+            return open_bucketed_documents(self.spark, self.version_path(last), self.buckets)
         return self.spark.read.parquet(self.version_path(last))
 
     def is_committed(self, batch_id: int) -> bool:
@@ -66,7 +67,7 @@ def stream_documents(
         if table.is_committed(batch_id):
             return
         load = load_documents(batch, existing=table.current(), key=key, strategy=strategy, order_by=order_by)
-        write_bucketed_documents(load.documents, table.version_path(batch_id))
+        write_bucketed_documents(load.documents, table.version_path(batch_id), table.buckets)
         if load.rejects is not None:
             load.rejects.write.mode("overwrite").parquet(f"{root}/rejects/{batch_id}")
         table.log.record(batch_id)
