@@ -68,3 +68,44 @@ def test_stream_upsert_with_restarts_equals_batch_load(spark, sf0001):
         final = stream_documents(spark, feed, None, stored, f"{base}/index", f"{base}/ckpt",
                                  key=["name", "birthday"], strategy="upsert")
     assert rows(final) == rows(documents.load_upsert(spark, sf0001))
+
+
+def test_stream_puts_later_put_wins_even_if_it_arrives_first(spark, sf0001):
+    from keyloom.plans import cells as cell_jobs
+    from keyloom.streaming.loads import stream_puts
+
+    base = run_dir(spark, "test-stream-puts")
+    feed = f"{base}/feed"
+    puts = spark.read.parquet(os.path.join(sf0001, "kv_puts.parquet"))
+    cut = puts.select(F.expr("percentile_approx(unix_micros(put_at), 0.5)")).first()[0]
+    newer = puts.where(F.expr(f"unix_micros(put_at) > {cut}"))
+    older = puts.where(F.expr(f"unix_micros(put_at) <= {cut}"))
+    final = None
+    # the newer half arrives first, then the older half; each run resumes from the checkpoint
+    for part in (newer, older):
+        part.coalesce(1).write.mode("append").parquet(feed)
+        final = stream_puts(spark, feed, None, f"{base}/table", f"{base}/ckpt", row_key="rowkey", value="value",
+                            put_at="put_at", family="column_family", qualifier="column_qualifier")
+    assert rows(final) == rows(cell_jobs.kv_current(spark, sf0001))
+
+
+def test_stream_hourly_restart_counts_each_request_once(spark, sf0001):
+    from keyloom.plans import query_log as log_jobs
+    from keyloom.streaming.query_log import hourly_counts
+
+    base = run_dir(spark, "test-stream-hourly")
+    feed = f"{base}/feed"
+    log = spark.read.parquet(os.path.join(sf0001, "query_log.parquet"))
+    first, second = log.randomSplit([0.5, 0.5], seed=7)
+    final = None
+    # the second delivery repeats the first one's requests (re-sends)
+    for part in (first, second.unionByName(first)):
+        part.coalesce(1).write.mode("append").parquet(feed)
+        final = hourly_counts(spark, feed, None, f"{base}/tables", f"{base}/ckpt")
+    rows_ = log_jobs.requests(spark, sf0001, "uid", "country", "sttime").withColumn("ts", log_jobs.request_time())
+    expected = (
+        rows_.where(F.col("ts").isNotNull())
+        .groupBy(F.date_trunc("hour", "ts").alias("hour_start"), log_jobs.country_code(F.col("country")).alias("country"))
+        .agg(F.count(F.lit(1)).alias("n_requests"), F.countDistinct("uid").alias("n_uids"))
+    )
+    assert rows(final) == rows(expected)
