@@ -35,10 +35,10 @@ def scan_query_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return parquet_scan(spark, f"{base_dir.rstrip('/')}/query_log.parquet")
 
 
-def overwrite_persons(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace an older dataset at the target with the person rows."""
-    target = run_dir(spark, "persons-overwrite")
-    read_table(spark, base_dir, "stored_documents").write.parquet(target)
+def overwrite_persons(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the person rows as the dataset at ``target``, replacing whatever
+    it held, and read it back."""
+    target = target or run_dir(spark, "persons-overwrite")
     parquet_overwrite(read_table(spark, base_dir, "person_batches"), target)
     return spark.read.parquet(target)
 
