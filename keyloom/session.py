@@ -14,26 +14,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session with neither set gets a fresh folder of its own;
-    a cluster session without one is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    Only a local-mode session with neither set gets a fresh folder of its own
+    (as the context's checkpoint folder); a cluster session without one is an
+    error, because a machine-local folder would not survive the loss of an
+    executor.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder before running keyloom jobs on a cluster"
         )
-    local = tempfile.mkdtemp(prefix="keyloom-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="keyloom-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
