@@ -65,3 +65,10 @@ def read_cells(spark: SparkSession, table: str) -> DataFrame:
         .parquet(f"{table}/cells")
         .select(*CELL_COLUMNS)
     )
+
+
+def save_cells(cells: DataFrame, fmt: str, mode: str = "append", path: str | None = None, **options) -> None:
+    """Hand current cells to any Spark data source (a wide-column store
+    connector, for one), passing writer options through."""
+    writer = cells.select(*CELL_COLUMNS).write.format(fmt).mode(mode).options(**options)
+    writer.save(path) if path is not None else writer.save()

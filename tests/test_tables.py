@@ -100,3 +100,17 @@ def test_part_record_cells_json(spark, sf0001):
     assert got.count() == spark.read.parquet(f"{sf0001}/part_records.parquet").count() * 6
     strct = [r["value"] for r in got.where("qualifier = 'strct' AND value <> ''").limit(20).collect()]
     assert all(v.startswith("{") for v in strct)
+
+
+def test_connector_pass_through_with_builtin_formats(spark):
+    from keyloom.sources.cellstore import save_cells
+    from keyloom.sources.documents import save_documents
+
+    docs = spark.createDataFrame([("1", "a", 3), ("2", None, 4)], "_id string, name string, age int")
+    out = run_dir(spark, "test-save-docs")
+    save_documents(docs, "json", mode="overwrite", path=out, ignoreNullFields="false")
+    assert rows(spark.read.schema(docs.schema).json(out)) == rows(docs)
+    cells_df = spark.createDataFrame([("k", "uc", "a", "1")], "row_key string, family string, qualifier string, value string")
+    out = run_dir(spark, "test-save-cells")
+    save_cells(cells_df, "csv", mode="overwrite", path=out, header="true")
+    assert rows(spark.read.option("header", "true").csv(out)) == rows(cells_df)
