@@ -154,3 +154,22 @@ def test_normalised_fields_carry_their_mapping(spark):
 
     df = _people(spark)
     assert field_mappings(doc_normalize(df)) == {"birthday": "date", "decimal": "double"}
+
+
+def test_append_load_keeps_every_row(spark, sf0001):
+    import os
+
+    from keyloom.functions.convert import doc_normalize
+    from keyloom.plans import documents
+
+    from helpers import rows
+
+    got = documents.load_append(spark, sf0001)
+    ids = [r["_id"] for r in got.select("_id").collect()]
+    assert None not in ids and len(ids) == len(set(ids))
+    stored = spark.read.parquet(os.path.join(sf0001, "stored_documents.parquet"))
+    batch = doc_normalize(spark.read.parquet(os.path.join(sf0001, "person_batches.parquet")))
+    expected = batch.unionByName(stored.drop("_id"), allowMissingColumns=True)
+    assert rows(got.drop("_id")) == rows(expected.select(*[c for c in got.columns if c != "_id"]))
+    kept = got.where(F.col("seq").isNull()).select("_id")
+    assert rows(kept) == rows(stored.select("_id"))
