@@ -114,3 +114,15 @@ def test_connector_pass_through_with_builtin_formats(spark):
     out = run_dir(spark, "test-save-cells")
     save_cells(cells_df, "csv", mode="overwrite", path=out, header="true")
     assert rows(spark.read.option("header", "true").csv(out)) == rows(cells_df)
+
+
+def test_query_log_documents_keep_every_row(spark, sf0001):
+    from keyloom.plans import query_log
+
+    got = query_log.query_log_documents(spark, sf0001)
+    log = spark.read.parquet(f"{sf0001}/query_log.parquet")
+    ids = [r["_id"] for r in got.select("_id").collect()]
+    assert len(ids) == len(set(ids)) == log.count() and None not in ids
+    expected = log.withColumn("sttime", query_log.request_time())
+    assert got.columns == ["_id", *log.columns]
+    assert rows(got.drop("_id")) == rows(expected)
