@@ -35,10 +35,34 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress is checkpointed."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+ROWS_PER_STATE_PARTITION = 1_000_000
+
+
+def state_partitions_for(spark: SparkSession, backlog: DataFrame, minimum: int = 4) -> int:
+    """State partitions for a new stream: one per million rows already waiting
+    (a footer-level count), between ``minimum`` and the session's shuffle
+    partition count. The number is fixed in the checkpoint at the first
+    start, so later runs keep it."""
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = -(-backlog.count() // ROWS_PER_STATE_PARTITION)
+    return max(1, min(limit, max(minimum, wanted)))
+
+
+def run_until_caught_up(writer, checkpoint: str, spark: SparkSession | None = None,
+                        state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop; progress is checkpointed.
+    ``state_partitions`` sets the partition count a new checkpoint records for
+    the stream's state (a restarted stream keeps its recorded count)."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if spark is not None and state_partitions else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from keyloom.functions.temporal import parse_multi_format
 from keyloom.functions.text import country_code
 from keyloom.session import use_utc
-from keyloom.streaming.common import parquet_stream, prefer_rocksdb_state, run_until_caught_up
+from keyloom.streaming.common import parquet_stream, prefer_rocksdb_state, run_until_caught_up, state_partitions_for
+
+
+def _backlog(spark: SparkSession, folder: str, pattern: str | None) -> DataFrame:
+    reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
+    return reader.parquet(folder)
 
 
 def dedup_requests(
@@ -20,7 +25,8 @@ def dedup_requests(
     prefer_rocksdb_state(spark)
     stream = parquet_stream(spark, log_folder, pattern, max_files_per_trigger).select("request_id", "uid", "sttime")
     writer = stream.dropDuplicates(["request_id"]).writeStream.format("parquet").option("path", out)
-    run_until_caught_up(writer.outputMode("append"), checkpoint)
+    backlog = _backlog(spark, log_folder, pattern)
+    run_until_caught_up(writer.outputMode("append"), checkpoint, spark, state_partitions_for(spark, backlog))
     return spark.read.parquet(out)
 
 
@@ -67,5 +73,6 @@ def hourly_counts(
             hourly_dir
         )
 
-    run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
+    backlog = _backlog(spark, log_folder, pattern)
+    run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint, spark, state_partitions_for(spark, backlog))
     return spark.read.parquet(hourly_dir).select("hour_start", "country", "n_requests", "n_uids")
