@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,6 +38,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/keyloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: the lineage ends there,
+    so later steps neither recompute it nor depend on any executor."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # Session settings the jobs are written for at large scale: adaptive execution
 # re-plans joins and partition counts from runtime sizes (broadcasting only
 # under its measured threshold) and splits skewed join partitions; streaming
