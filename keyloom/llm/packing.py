@@ -104,28 +104,54 @@ def _best_pattern(sizes: np.ndarray, prices: np.ndarray, room: int) -> tuple[flo
     return worth[room], pattern
 
 
-def plan_patterns(demand: dict[int, int], room: int, gap: float = 5e-4) -> list[tuple[dict[int, int], int]]:
+def _first_patterns(sizes: np.ndarray, need: np.ndarray, room: int) -> np.ndarray:
+    """A basis to start from: the fullest pattern of the sizes left, large ones
+    first, is used until one of them runs out. Each pattern ends another size, so
+    the patterns are independent."""
+    left, open_sizes = need.copy(), np.arange(len(sizes))
+    basis = np.zeros((len(sizes), len(sizes)))
+    while len(open_sizes):
+        own = sizes[open_sizes]
+        _, pattern = _best_pattern(own, own + own.astype(float) ** 2 / (100 * room), room)
+        ratios = np.where(pattern > 0, left[open_sizes] / np.maximum(pattern, 1), np.inf)
+        out = int(ratios.argmin())
+        basis[open_sizes, open_sizes[out]] = pattern
+        left[open_sizes] -= ratios[out] * pattern
+        open_sizes = np.delete(open_sizes, out)
+    return basis
+
+
+def plan_patterns(demand: dict[int, int], room: int, gap: float = 2e-3) -> list[tuple[dict[int, int], int]]:
     """Patterns ``({size: pieces}, sequences)`` that hold exactly ``demand``
     pieces of each size, each within ``room``. The linear program stops within
-    ``gap`` of its optimum; what rounding down leaves is packed largest first."""
+    ``gap`` of its optimum, or when as many steps as there are sizes bring no such gain;
+    what rounding down leaves is packed largest first."""
     sizes = np.array(sorted(demand))
     if not len(sizes):
         return []
     need = np.array([demand[s] for s in sizes], dtype=float)
-    basis = np.diag((room // sizes).astype(float))
-    inverse = np.diag(1 / (room // sizes))
-    step = 0
+    # Equal ratios can make the simplex steps go in circles; slightly uneven demand has none.
+    uneven = need + np.random.default_rng(11).uniform(1e-4, 1e-2, len(sizes))
+    basis = _first_patterns(sizes, uneven, room)
+    inverse = np.linalg.inv(basis)
+    area, best, best_step, step = sizes @ uneven / room, np.inf, 0, 0
     while True:
-        prices = inverse.sum(axis=0)
-        value, pattern = _best_pattern(sizes, prices, room)
+        used = inverse @ uneven
+        total = used.sum()
+        if total < best * (1 - gap):
+            best, best_step = total, step
+        if total <= area * (1 + gap) or step - best_step > len(sizes):
+            break
+        value, pattern = _best_pattern(sizes, inverse.sum(axis=0), room)
         if value <= 1 + gap:
             break
-        used, change = inverse @ need, inverse @ pattern
-        ratios = np.where(change > 1e-9, np.maximum(used, 0) / np.where(change > 1e-9, change, 1), np.inf)
-        out = int(ratios.argmin())
+        change = inverse @ pattern
+        usable = change > 1e-7
+        ratios = np.where(usable, np.maximum(used, 0) / np.where(usable, change, 1), np.inf)
+        out = int(np.where(ratios <= ratios.min() + 1e-9, change, -np.inf).argmax())  # of ties, the stablest pivot
         basis[:, out] = pattern
         step += 1
-        if step % 100 == 0:
+        if step % 50 == 0:
             inverse = np.linalg.inv(basis)
         else:
             pivot = inverse[out] / change[out]
