@@ -6,7 +6,7 @@ vector, not one per pair. The leaders and the other vectors then refine a
 neighbour graph: the neighbours of a vector are compared with each other, and each
 keeps its best. A vector whose neighbours are all links gets a longer list. Rounds
 go on until they find no new link and an audit of sampled vectors against all
-others finds almost none missing.
+others finds almost none missing; if it does find some, all lists are lengthened.
 """
 
 from __future__ import annotations
@@ -109,7 +109,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
 
 
-def _local_joins(graph: DataFrame, nodes: DataFrame, floor: float) -> DataFrame:
+def _local_joins(graph: DataFrame, nodes: DataFrame, floor: float, width: int) -> DataFrame:
     """Compare the neighbours of every vector with each other; each keeps its best
     few and all links."""
 
@@ -119,7 +119,7 @@ def _local_joins(graph: DataFrame, nodes: DataFrame, floor: float) -> DataFrame:
                 ids = near.values.field("b").to_numpy()
                 cosines = _matrix(near.values.field("v")) @ _matrix(near.values.field("v")).T
                 np.fill_diagonal(cosines, -2)
-                best = np.argsort(-cosines, axis=1)[:, : NEIGHBOURS // 2]
+                best = np.argsort(-cosines, axis=1)[:, : width // 2]
                 keep = cosines >= floor
                 np.put_along_axis(keep, best, True, axis=1)
                 x, y = np.nonzero(np.triu(keep | keep.T, 1))
@@ -155,9 +155,9 @@ def _audit(nodes: DataFrame, floor: float) -> DataFrame:
 
 def _neighbour_graph(nodes: DataFrame, floor: float) -> DataFrame:
     """``(a, b, cosine)``: pairs of ``nodes`` with a cosine of at least ``floor``."""
-    links, graph, count, seed = None, None, -1, 2
+    links, graph, count, seed, width, audit_failed = None, None, -1, 2, NEIGHBOURS, True
     while True:
-        if graph is None or audit_failed:  # start, or start again elsewhere, from vectors next to each other in random orders
+        if audit_failed:  # start, or start again elsewhere, from vectors next to each other in random orders
             line = Window.partitionBy("table", "code").orderBy("place", "vec_id")
             ordered = _codes(nodes, GRAPH_TABLES, GRAPH_BITS, seed).withColumn("next", F.array(*(F.lead("vec_id", i).over(line) for i in (1, 2))))
             ordered = ordered.select(F.col("vec_id").alias("x"), F.explode("next").alias("y"))
@@ -165,7 +165,7 @@ def _neighbour_graph(nodes: DataFrame, floor: float) -> DataFrame:
             found = _with_cosine(pairs, nodes)
             seed += 1
         else:
-            found = _local_joins(graph, nodes, floor)
+            found = _local_joins(graph, nodes, floor, width)
         known = found if graph is None else found.unionByName(graph.where("a < b"))
         merged = write_once((known if links is None else known.unionByName(links)).dropDuplicates(["a", "b"]), "candidates")
         links = merged.where(F.col("cosine") >= floor)
@@ -175,7 +175,7 @@ def _neighbour_graph(nodes: DataFrame, floor: float) -> DataFrame:
         )
         # A list that links have filled is enlarged, so that it always has room for more.
         graph = _both_ways(
-            ranked.where(F.col("rank") <= F.greatest(F.lit(NEIGHBOURS), 2 * F.col("linked"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "cosine").distinct()
+            ranked.where(F.col("rank") <= F.greatest(F.lit(width), 2 * F.col("linked"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "cosine").distinct()
         )
         graph = write_once(graph, "neighbours")
         before, count, audit_failed = count, links.count(), False
@@ -184,7 +184,8 @@ def _neighbour_graph(nodes: DataFrame, floor: float) -> DataFrame:
             missed, total = truth.join(links, ["a", "b"], "left_anti").count(), truth.count()
             if missed <= (1 - RECALL) * total:
                 return links.unionByName(truth).dropDuplicates(["a", "b"])
-            audit_failed = True
+            # Longer lists each time, so that the rounds end even where vectors lie close together everywhere.
+            links, width, audit_failed = links.unionByName(truth), 2 * width, True
 
 
 def linked_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
