@@ -12,13 +12,14 @@ MILLIS_TEXT = "yyyy-MM-dd HH:mm:ss.SSS"
 # The four readings a date field accepts, tried in this order: millisecond text,
 # second text, date only, then signed epoch milliseconds.
 DATE_FORMATS = (
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$", "yyyy-MM-dd HH:mm:ss.SSS"),
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z", "yyyy-MM-dd HH:mm:ss.SSS"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd HH:mm:ss"),
+    (r"^\d{4}-\d{2}-\d{2}\z", "yyyy-MM-dd"),
 )
-EPOCH_MILLIS_PATTERN = r"^[+-]?\d+$"
-# ISO 8601 date-time with 'T', optional fraction and a 'Z' or numeric offset.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+EPOCH_MILLIS_PATTERN = r"^[+-]?\d+\z"
+# ISO 8601 date-time with 'T', optional fraction and a 'Z' or an offset in hours or
+# hours and minutes. All patterns end at the very end: '$' would let a line break pass.
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 # Epoch milliseconds of 0001-01-01 00:00:00.000 and 9999-12-31 23:59:59.999 UTC.
 MIN_MILLIS = -62135596800000

@@ -31,9 +31,10 @@ def write_partitioned_table(
 ) -> None:
     """Write a Parquet catalog table with one folder per distinct value of
     ``partition_col``; a NULL value gets the default partition. Rows are
-    clustered by the partition value first so each task writes few folders."""
+    clustered by the partition value first so each task writes few folders, and
+    a very large partition is written by several tasks."""
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode(mode)
         .format("parquet")
         .partitionBy(partition_col)

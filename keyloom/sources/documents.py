@@ -12,13 +12,15 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-INDEX_NAME = re.compile(r"^[a-z0-9.][a-z0-9._-]*$")
+INDEX_NAME = re.compile(r"[a-z0-9.][a-z0-9._-]*")
+# Times in JSON keep their microseconds.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def check_index_name(name: str) -> str:
     """The index name is lower-cased and must match ``^[a-z0-9.][a-z0-9._-]*$``."""
     lowered = (name or "").lower()
-    if not INDEX_NAME.match(lowered):
+    if not INDEX_NAME.fullmatch(lowered):
         raise ValueError(f"invalid index name {name!r}")
     return lowered
 
@@ -41,13 +43,13 @@ def document_json(docs: DataFrame) -> DataFrame:
     """``(_id, doc)``: doc is the compact JSON object of the other non-NULL
     fields in column order (maps become objects)."""
     others = [F.col(f"`{c}`") for c in docs.columns if c != "_id"]
-    return docs.select(F.col("_id").cast("string").alias("_id"), F.to_json(F.struct(*others)).alias("doc"))
+    return docs.select(F.col("_id").cast("string").alias("_id"), F.to_json(F.struct(*others), JSON_TIMES).alias("doc"))
 
 
 def write_json_lines(docs: DataFrame, path: str) -> None:
     """One JSON line per document, ``{"_id": ..., <fields>}``, as a bulk loader
     expects; NULL fields are left out."""
-    docs.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("value")).write.mode(
+    docs.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns]), JSON_TIMES).alias("value")).write.mode(
         "overwrite"
     ).text(path)
 
@@ -55,7 +57,7 @@ def write_json_lines(docs: DataFrame, path: str) -> None:
 def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read JSON-lines documents back under the table's schema."""
     lines = spark.read.text(path)
-    return lines.select(F.from_json("value", schema).alias("d")).select("d.*")
+    return lines.select(F.from_json("value", schema, JSON_TIMES).alias("d")).select("d.*")
 
 
 ROWS_PER_BUCKET = 2_000_000

@@ -130,15 +130,22 @@ def _open_path(path: str):
 
 
 def _footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import json
+
     import pyarrow.parquet as pq
+    from pyspark.sql.types import StructType
 
     for batch in batches:
         out = []
         for dataset, path in zip(batch["dataset"], batch["path"]):
             fs, local = _open_path(path)
             schema = pq.read_schema(local, filesystem=fs)
+            # Spark notes its own schema, which tells timestamps with and without a zone apart.
+            noted = (schema.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
+            spark_types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(json.loads(noted))} if noted else {}
             for i, field in enumerate(schema):
-                out.append((dataset, path, i, field.name, arrow_type_ddl(field.type), field.nullable))
+                kind = spark_types.get(field.name) or arrow_type_ddl(field.type)
+                out.append((dataset, path, i, field.name, kind, field.nullable))
         yield pd.DataFrame(out, columns=["dataset", "path", "ordinal", "name", "type", "nullable"])
 
 

@@ -65,7 +65,7 @@ def hourly_counts(
         months = batch.select("month").distinct()
         # month is a partition column of the request table, so the semi-join
         # prunes the scan to the touched months.
-        seen = spark.read.parquet(requests_dir).join(months, "month", "left_semi")
+        seen = spark.read.schema(batch.schema).parquet(requests_dir).join(months, "month", "left_semi")
         counts = seen.groupBy("month", "hour_start", "country").agg(
             F.count(F.lit(1)).alias("n_requests"), F.countDistinct("uid").alias("n_uids")
         )
@@ -75,4 +75,5 @@ def hourly_counts(
 
     backlog = _backlog(spark, log_folder, pattern)
     run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint, spark, state_partitions_for(spark, backlog))
-    return spark.read.parquet(hourly_dir).select("hour_start", "country", "n_requests", "n_uids")
+    hourly = "hour_start timestamp, country string, n_requests long, n_uids long, month string"
+    return spark.read.schema(hourly).parquet(hourly_dir).select("hour_start", "country", "n_requests", "n_uids")
