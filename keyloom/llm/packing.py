@@ -29,7 +29,7 @@ END_ID = 2
 #: to two above a quarter of a sequence and to four above half of it: fine steps
 #: matter where many pieces share a sequence, and fewer sizes are planned sooner.
 UNIT = 8
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
