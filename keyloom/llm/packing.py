@@ -1,7 +1,7 @@
 """Pack tokenized documents into training sequences of fixed length.
 
 Documents are cut where a full sequence ends, and the remainders are packed as a
-cutting-stock problem. Only a histogram of piece lengths reaches the driver. A
+cutting-stock problem. One task plans it from the histogram of piece lengths. A
 linear program over patterns (which lengths share a sequence) is solved by column
 generation: a knapsack over the current prices finds the pattern worth adding.
 The rounded patterns then take documents by their rank within their length, so
@@ -176,6 +176,24 @@ def plan_patterns(demand: dict[int, int], room: int, gap: float = 2e-3) -> list[
     return plan + [(dict(held), 1) for _, held in bins]
 
 
+def _slots(demand: DataFrame, room: int) -> DataFrame:
+    """Which ranks of each size go to which sequences: the plan for ``demand``
+    (``size``, ``count``; at most ``room`` rows), made in one task. Workers run
+    linear algebra on one thread, where many threads next to a JVM can stall."""
+
+    def plan(counts: pa.Table) -> pa.Table:
+        held = dict(zip(counts.column("size").to_pylist(), counts.column("count").to_pylist()))
+        slots, sequence, taken = [], 0, Counter()
+        for pattern, times in plan_patterns(held, room):
+            for size, each in pattern.items():
+                slots.append((size, taken[size], taken[size] + each * times, each, sequence))
+                taken[size] += each * times
+            sequence += times
+        return pa.table([pa.array(c, pa.int64()) for c in zip(*slots)], names=["slot_size", "low", "high", "each", "base"])
+
+    return demand.groupBy().applyInArrow(plan, "slot_size long, low long, high long, each long, base long")
+
+
 def _ranked(pieces: DataFrame) -> DataFrame:
     """Add ``rank``, counted from 0 within ``size``. A common size is ranked in
     many slices, whose counts give each slice its first rank."""
@@ -197,17 +215,9 @@ def _size(length: Column, capacity: int) -> Column:
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to
     ``capacity``, a multiple of four units. Ids count from 0 and offsets within a sequence have no gaps."""
-    spark = pieces.sparkSession
     sized = pieces.withColumn("size", _size(F.col("length"), capacity)).withColumn("piece", F.monotonically_increasing_id())
     held = write_once(sized, "pieces")
-    demand = {r["size"]: r["count"] for r in held.groupBy("size").count().collect()}  # one row per size: at most capacity / UNIT
-    slots, sequence, taken = [], 0, Counter()
-    for pattern, times in plan_patterns(demand, capacity // UNIT):
-        for size, each in pattern.items():
-            slots.append((size, taken[size], taken[size] + each * times, each, sequence))
-            taken[size] += each * times
-        sequence += times
-    plan = spark.createDataFrame(slots, "slot_size int, low long, high long, each long, base long")
+    plan = write_once(_slots(held.groupBy("size").count(), capacity // UNIT), "plan")
     placed = _ranked(held).join(F.broadcast(plan), F.expr("size = slot_size AND rank >= low AND rank < high"))
     placed = placed.withColumn("sequence_id", F.expr("base + (rank - low) DIV each"))
     before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "piece").rowsBetween(Window.unboundedPreceding, -1)
