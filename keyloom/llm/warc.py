@@ -33,8 +33,11 @@ _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 def build_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from at most ``SAMPLE_ROWS`` pages, chosen by a hash of their
     ids, of which only the first ``SAMPLE_CHARS`` characters are used."""
-    rows = pages.where("html != ''").select("page_id", F.substring("html", 1, SAMPLE_CHARS).alias("html"))
-    texts = [r["html"].encode() for r in rows.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_ROWS).collect()]
+    rows = pages.where("html != ''")
+    # Ids are ranked without their pages, of which every task would send the driver its first ones.
+    chosen = rows.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_ROWS).distinct()
+    sample = rows.join(chosen, "page_id", "left_semi").select(F.substring("html", 1, SAMPLE_CHARS).alias("html")).limit(SAMPLE_ROWS)
+    texts = [r["html"].encode() for r in sample.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
     except zstandard.ZstdError:  # too few pages to train on: use their text itself
