@@ -96,6 +96,10 @@ def model_from(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> np.n
     return fit(x[good], x, float(good.mean())) if good.any() else np.zeros(WIDTH)
 
 
+def text_scores(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(shape_features(texts) @ weights, -30, 30)))
+
+
 def scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``(doc_id, score)`` per row of ``docs``, 0 to 1. NULL and empty texts, which
     have no shape, score 0.5 at most."""
@@ -103,10 +107,7 @@ def scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in batches_by_text(batches):
-            found = shape_features(texts) @ weights
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(1 / (1 + np.exp(-np.clip(found, -30, 30))))], names=["doc_id", "score"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(text_scores(texts, weights))], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
@@ -121,6 +122,12 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_junk(docs: DataFrame, labels: DataFrame, keep_from: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that score at least ``keep_from``. A rejected id takes all its rows."""
-    scores = scored(docs, model_from(docs, labels))
-    return docs.join(scores.where(F.col("score") < keep_from).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that score at least ``keep_from``. Each row is judged by
+    its own text, whether its id is NULL, repeated or neither."""
+    weights = model_from(docs, labels)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in batches_by_text(batches):
+            yield batch.filter(pa.array(text_scores(texts, weights) >= keep_from))
+
+    return docs.mapInArrow(keep, docs.schema)

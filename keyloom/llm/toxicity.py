@@ -80,30 +80,37 @@ def fit(sample: DataFrame, epochs: int = 4) -> tuple[np.ndarray, np.ndarray, flo
     return slots, weights[slots], float(weights[-1])
 
 
+class Scorer:
+    """Scores of texts under a fitted model, 0 to 1. Empty texts get the score of the bias alone."""
+
+    def __init__(self, model: tuple[np.ndarray, np.ndarray, float]):
+        slots, values, self.bias = model
+        self.table = np.zeros(1 << BITS)
+        self.table[slots] = values
+
+    def __call__(self, texts: list[bytes]) -> np.ndarray:
+        words, at = word_hashes(texts, PUNCTUATION)
+        hits = []
+        for gap, found in enumerate(_features(words)):
+            where = np.flatnonzero(self.table[found])
+            text = np.searchsorted(at, where, side="right") - 1
+            inside = where + gap < at[text + 1]  # a pair must not cross into the next text
+            hits.append((text[inside] << BITS) + found[where[inside]])
+        distinct = np.unique(np.concatenate(hits))
+        total = self.bias + np.bincount(distinct >> BITS, self.table[distinct & ((1 << BITS) - 1)], len(texts))
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
+
 def scored(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
-    """``(doc_id, score)`` per row of ``docs``, 0 to 1. NULL and empty texts get
-    the score of the bias alone."""
+    """``(doc_id, score)`` per row of ``docs``. NULL counts as the empty text."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, values, bias = shared.value
-        table = np.zeros(1 << BITS)
-        table[slots] = values
+        scores = Scorer(shared.value)
         for batch, texts in batches_by_text(batches):
-            words, at = word_hashes(texts, PUNCTUATION)
-            hits = []
-            for gap, found in enumerate(_features(words)):
-                where = np.flatnonzero(table[found])
-                text = np.searchsorted(at, where, side="right") - 1
-                inside = where + gap < at[text + 1]  # a pair must not cross into the next text
-                hits.append((text[inside] << BITS) + found[where[inside]])
-            distinct = np.unique(np.concatenate(hits))
-            total = bias + np.bincount(distinct >> BITS, table[distinct & ((1 << BITS) - 1)], len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], names=["doc_id", "score"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(scores(texts))], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
@@ -119,6 +126,14 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, reject_at: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that score below ``reject_at``. A rejected id takes all its rows."""
-    scores = scored(docs, fit(labelled_sample(docs, labels, "toxic", FIT_ROWS)))
-    return docs.join(scores.where(F.col("score") >= reject_at).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that score below ``reject_at``. Each row is judged by
+    its own text, whether its id is NULL, repeated or neither."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, "toxic", FIT_ROWS)))
+    ship_package(docs.sparkSession)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = Scorer(shared.value)
+        for batch, texts in batches_by_text(batches):
+            yield batch.filter(pa.array(scores(texts) < reject_at))
+
+    return docs.mapInArrow(keep, docs.schema)

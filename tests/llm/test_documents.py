@@ -177,3 +177,16 @@ def test_classifiers_on_odd_rows(spark, made_documents, no_documents):
         assert keep(made_documents, labels).columns == made_documents.columns
         assert keep(no_documents, labels).count() == 0
         assert keep(made_documents, labels.limit(0)).count() == made_documents.where("doc_id IS NOT NULL").count() + 2
+
+
+def test_classifiers_judge_each_row_by_its_own_text(spark):
+    # Invented texts: the odd ones are both marked toxic and marked junk.
+    clean = [f"A quiet walk along river number {i}, with a friend and a small dog." for i in range(60)]
+    bad = [f"VILE!!! VILE!!! {i} $$$ VILE!!! $$$ VILE!!! {i}" for i in range(60)]
+    texts = [t for pair in zip(clean, bad) for t in pair]
+    labels = spark.createDataFrame([(i, 1 - i % 2, i % 2) for i in range(120)], "doc_id long, quality int, toxic int")
+    rows = [*enumerate(texts), (None, clean[0]), (None, bad[0]), (500, clean[1]), (500, bad[1])]
+    docs = spark.createDataFrame([(i, t, {"k": "v"}) for i, t in rows], "doc_id long, text string, more map<string,string>")
+    for keep in (toxicity.without_toxic, quality.without_junk):
+        found = [(r.doc_id, r.text) for r in keep(docs, labels).collect()]
+        assert sorted(found, key=str) == sorted(((i, t) for i, t in rows if "VILE" not in t), key=str)
