@@ -130,9 +130,10 @@ def _local_joins(graph: DataFrame, nodes: DataFrame, floor: float, width: int) -
     return lists.where(F.size("near") > 1).select("near").mapInArrow(compare, "a long, b long, cosine double")
 
 
-def _audit(nodes: DataFrame, floor: float) -> DataFrame:
-    """All pairs of at least ``floor`` of ``AUDITED`` sampled vectors with any other."""
-    sample = nodes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).collect()
+def _audit(nodes: DataFrame, floor: float, number: int) -> DataFrame:
+    """All pairs of at least ``floor`` of ``AUDITED`` sampled vectors with any other.
+    Each ``number`` draws its own sample, as the links of an earlier one are known."""
+    sample = nodes.orderBy(F.xxhash64(F.lit(number), "vec_id"), "vec_id").limit(AUDITED).collect()
     shared = nodes.sparkSession.sparkContext.broadcast([(r["vec_id"], r["size"], bytes(r["v"])) for r in sample])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +181,7 @@ def _neighbour_graph(nodes: DataFrame, floor: float) -> DataFrame:
         graph = write_once(graph, "neighbours")
         before, count, audit_failed = count, links.count(), False
         if count == before:
-            truth = write_once(_audit(nodes, floor), "audit")
+            truth = write_once(_audit(nodes, floor, seed), "audit")
             missed, total = truth.join(links, ["a", "b"], "left_anti").count(), truth.count()
             if missed <= (1 - RECALL) * total:
                 return links.unionByName(truth).dropDuplicates(["a", "b"])

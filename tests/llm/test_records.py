@@ -75,3 +75,11 @@ def test_linked_vectors_equal_brute_force(spark):
     assert [found[i].component_id for i in range(300)] == label.tolist()
     assert [found[i].n_links for i in range(300, 306)] == [0, 0, 0, 0, 1, 1] and found[305].component_id == 304
     assert embeddings.linked_vectors(table.limit(0)).count() == 0
+
+
+def test_audits_draw_new_vectors(spark):
+    r = np.random.default_rng(5)
+    x = np.repeat(r.standard_normal((1500, 16)), 2, axis=0)  # pairs of equal vectors
+    units = embeddings.unit_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    first, second = ({(p.a, p.b) for p in embeddings._audit(units, 0.999, number).collect()} for number in (2, 3))
+    assert len(first) > 200 and len(second - first) > 150
