@@ -5,8 +5,9 @@ of them are certainly alike, so a huge group of near copies costs one step per
 vector, not one per pair. The leaders and the other vectors then refine a
 neighbour graph: the neighbours of a vector are compared with each other, and each
 keeps its best. A vector whose neighbours are all links gets a longer list. Rounds
-go on until they find no new link and an audit of sampled vectors against all
-others finds almost none missing; if it does find some, all lists are lengthened.
+go on until the lists hardly change. An audit then compares sampled vectors with all
+others, as many as it takes to see enough links: every vector where links are
+rare. If more than a few links were missing, all lists are lengthened.
 """
 
 from __future__ import annotations
@@ -16,18 +17,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.graph import connected_components
-from keyloom.session import read_table, ship_package, write_once
+from keyloom.session import read_table, run_dir, ship_package, write_once
 
 #: Two vectors of a ball are at most twice this angle apart, well within a link.
 BALL_ANGLE = math.radians(6)
 BALL_TABLES, BALL_BITS = 3, 16
 GRAPH_TABLES, GRAPH_BITS = 6, 8
 NEIGHBOURS = 6
-AUDITED = 256
+#: Rounds end when a smaller share of the neighbour lists changes.
+CHANGING = 0.001
+#: Vectors in the first block of an audit and in the largest ones, and how many with a link it has to see.
+AUDITED, AUDITED_MOST, LINKED = 256, 4096, 300
 RECALL = 0.99
 
 
@@ -130,33 +134,59 @@ def _local_joins(graph: DataFrame, nodes: DataFrame, floor: float, width: int) -
     return lists.where(F.size("near") > 1).select("near").mapInArrow(compare, "a long, b long, cosine double")
 
 
-def _audit(nodes: DataFrame, floor: float, number: int) -> DataFrame:
-    """All pairs of at least ``floor`` of ``AUDITED`` sampled vectors with any other.
-    Each ``number`` draws its own sample, as the links of an earlier one are known."""
-    sample = nodes.orderBy(F.xxhash64(F.lit(number), "vec_id"), "vec_id").limit(AUDITED).collect()
+def _links_of(sample: list[Row], nodes: DataFrame, floor: float) -> DataFrame:
+    """``(asked, a, b, cosine)``: all pairs of at least ``floor`` of the sampled vectors with any other."""
     shared = nodes.sparkSession.sparkContext.broadcast([(r["vec_id"], r["size"], bytes(r["v"])) for r in sample])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        asked = {}
+        for vec_id, size, v in shared.value:
+            asked.setdefault(size, []).append((vec_id, v))
+        asked = {size: (np.array([i for i, _ in own]), np.frombuffer(b"".join(v for _, v in own), np.float64).reshape(len(own), -1)) for size, own in asked.items()}
+        for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, whole.num_rows, 1024)):
             sizes = batch.column("size").to_numpy()
             for size in np.unique(sizes):
-                own = batch.filter(pa.array(sizes == size))
-                asked = [(i, v) for i, s, v in shared.value if s == size]
-                if not asked:
+                if size not in asked:
                     continue
-                cosines = _matrix(own.column("v")) @ np.frombuffer(b"".join(v for _, v in asked), np.float64).reshape(len(asked), -1).T
+                own = batch.filter(pa.array(sizes == size))
+                ids, vectors = asked[size]
+                cosines = _matrix(own.column("v")) @ vectors.T
                 x, y = np.nonzero(cosines >= floor)
-                a, b = own.column("vec_id").to_numpy()[x], np.array([i for i, _ in asked])[y]
+                a, b = own.column("vec_id").to_numpy()[x], ids[y]
                 other = a != b
-                pair = [np.minimum(a, b)[other], np.maximum(a, b)[other], cosines[x, y][other]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in pair], names=["a", "b", "cosine"])
-
-    return nodes.mapInArrow(compare, "a long, b long, cosine double").dropDuplicates(["a", "b"])
+                columns = [b[other], np.minimum(a, b)[other], np.maximum(a, b)[other], cosines[x, y][other]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["asked", "a", "b", "cosine"])
+
+    return nodes.mapInArrow(compare, "asked long, a long, b long, cosine double")
+
+
+def _audit(nodes: DataFrame, links: DataFrame, floor: float, number: int) -> tuple[DataFrame, bool]:
+    """All links of sampled vectors, and whether ``links`` with them are complete enough.
+
+    Blocks of vectors are asked until ``LINKED`` of them have a link or all were
+    asked. Both the share of missing links and its mean over the vectors count, so
+    that neither large groups nor lone pairs hide the other. Each ``number`` draws
+    its own sample, as the links of an earlier one are known."""
+    spark, folder = nodes.sparkSession, run_dir(nodes.sparkSession, "audit")
+    n, asked, block, sums = nodes.count(), 0.0, AUDITED, np.zeros(4)
+    place = F.pmod(F.xxhash64(F.lit(number), "vec_id"), F.lit(1 << 40)) / float(1 << 40)
+    while asked < 1 and sums[0] < LINKED:
+        until = min(1.0, asked + block / max(n, 1))
+        found = _links_of(nodes.where((place >= asked) & (place < until)).collect(), nodes, floor)
+        path = f"{folder}/from={asked:.12f}"
+        found.write.parquet(path)
+        known = spark.read.schema(found.schema).parquet(path).join(links.select("a", "b", F.lit(1).alias("known")), ["a", "b"], "left")
+        each = known.groupBy("asked").agg(F.count("*").alias("all"), F.count(F.when(F.col("known").isNull(), 1)).alias("missed"))
+        sums += [x or 0 for x in each.agg(F.count("*"), F.sum("all"), F.sum("missed"), F.sum(F.col("missed") / F.col("all"))).first()]
+        asked, block = until, min(4 * block, AUDITED_MOST)
+    linked, total, missed, shares = sums
+    truth = spark.read.schema(found.schema).parquet(f"{folder}/*").select("a", "b", "cosine").dropDuplicates(["a", "b"])
+    return truth, asked == 1 or (missed <= (1 - RECALL) * total and shares <= (1 - RECALL) * linked)
 
 
 def _neighbour_graph(nodes: DataFrame, floor: float) -> DataFrame:
     """``(a, b, cosine)``: pairs of ``nodes`` with a cosine of at least ``floor``."""
-    links, graph, count, seed, width, audit_failed = None, None, -1, 2, NEIGHBOURS, True
+    links, graph, seed, width, audit_failed = None, None, 2, NEIGHBOURS, True
     while True:
         if audit_failed:  # start, or start again elsewhere, from vectors next to each other in random orders
             line = Window.partitionBy("table", "code").orderBy("place", "vec_id")
@@ -175,18 +205,17 @@ def _neighbour_graph(nodes: DataFrame, floor: float) -> DataFrame:
             "linked", F.count(F.when(F.col("cosine") >= floor, 1)).over(near)
         )
         # A list that links have filled is enlarged, so that it always has room for more.
-        graph = _both_ways(
+        best = _both_ways(
             ranked.where(F.col("rank") <= F.greatest(F.lit(width), 2 * F.col("linked"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "cosine").distinct()
         )
-        graph = write_once(graph, "neighbours")
-        before, count, audit_failed = count, links.count(), False
-        if count == before:
-            truth = write_once(_audit(nodes, floor, seed), "audit")
-            missed, total = truth.join(links, ["a", "b"], "left_anti").count(), truth.count()
-            if missed <= (1 - RECALL) * total:
-                return links.unionByName(truth).dropDuplicates(["a", "b"])
+        before, graph, audit_failed = graph, write_once(best, "neighbours"), False
+        if before is not None and graph.join(before, ["a", "b"], "left_anti").count() <= CHANGING * graph.count():
+            truth, complete = _audit(nodes, links, floor, seed)
+            links = links.unionByName(truth).dropDuplicates(["a", "b"])
+            if complete:
+                return links
             # Longer lists each time, so that the rounds end even where vectors lie close together everywhere.
-            links, width, audit_failed = links.unionByName(truth), 2 * width, True
+            width, audit_failed = 2 * width, True
 
 
 def linked_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:

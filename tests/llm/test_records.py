@@ -81,5 +81,20 @@ def test_audits_draw_new_vectors(spark):
     r = np.random.default_rng(5)
     x = np.repeat(r.standard_normal((1500, 16)), 2, axis=0)  # pairs of equal vectors
     units = embeddings.unit_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
-    first, second = ({(p.a, p.b) for p in embeddings._audit(units, 0.999, number).collect()} for number in (2, 3))
-    assert len(first) > 200 and len(second - first) > 150
+    known = spark.createDataFrame([], "a long, b long, cosine double")
+    found, complete = embeddings._audit(units, known, 0.999, 2)
+    assert not complete and 200 < found.count() < 1500
+    assert not embeddings._audit(units, found, 0.999, 3)[1]
+
+
+def test_rare_links_are_found(spark):
+    r = np.random.default_rng(6)
+    x = r.standard_normal((4000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    for i in range(60):  # each of these has one near copy, all others have none
+        side = x[i + 100] - (x[i + 100] @ x[i]) * x[i]
+        cosine = r.uniform(0.905, 0.98)
+        x[i + 100] = cosine * x[i] + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {row.vec_id: row.component_id for row in embeddings.linked_vectors(table).where("n_links > 0").collect()}
+    assert found == {i + k: i for i in range(60) for k in (0, 100)}
