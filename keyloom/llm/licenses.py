@@ -5,13 +5,21 @@ and compared with licence templates by the Dice coefficient over distinct word
 bigrams. A passage can only reach the threshold against templates of similar size,
 so most passages are ruled out by their length, and most others by sharing no
 bigram with any template.
+
+Notices inside longer lines, and texts over several paragraphs, are found by
+windows of each template's length. These are only placed where enough of the
+template's bigrams lie close together.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,8 +60,13 @@ def bigrams(words: list[bytes]) -> set[tuple[bytes, bytes]]:
 class LicenceMatcher:
     def __init__(self, templates: list[tuple[str, str]], threshold: float):
         self.threshold = threshold
-        self.templates = [(name, bigrams(_WORD.findall(text.lower().encode()))) for name, text in templates]
-        self.any = frozenset().union(*(t for _, t in self.templates))
+        words = [_WORD.findall(text.lower().encode()) for _, text in templates]
+        self.templates = [(name, bigrams(own)) for (name, _), own in zip(templates, words)]
+        self.lengths = [len(own) for own in words]
+        self.users: dict[tuple[bytes, bytes], list[int]] = {}
+        for i, (_, own) in enumerate(self.templates):
+            for pair in own:
+                self.users.setdefault(pair, []).append(i)
         # 2 * |A ∩ B| / (|A| + |B|) >= t needs the smaller set to have t / (2 - t) of the larger one's size.
         self.ratio = threshold / (2 - threshold)
         self.longest = max(len(t) for _, t in self.templates) / self.ratio
@@ -64,7 +77,7 @@ class LicenceMatcher:
             return None
         found = bigrams(words)
         n = len(found)
-        if n > self.longest or self.any.isdisjoint(found):
+        if n > self.longest or self.users.keys().isdisjoint(found):
             return None
         scores = [
             (2 * len(found & t) / (n + len(t)), -i) for i, (_, t) in enumerate(self.templates) if min(n, len(t)) >= self.ratio * max(n, len(t))
@@ -72,26 +85,75 @@ class LicenceMatcher:
         score, i = max(scores, default=(0, 0))
         return (self.templates[-i][0], score) if score >= self.threshold else None
 
-    def scan(self, text: bytes) -> Iterator[tuple[int, int, str, float]]:
-        """``(first_line, last_line, licence, dice)``, lines counted from 0."""
-        paragraph: list[list[bytes]] = []
-        lines = text.lower().split(b"\n")
-        for i, line in enumerate([*lines, b""]):
-            words = _WORD.findall(line)
-            if words:
-                paragraph.append(words)
-                if hit := self.best(words):
-                    yield i, i, *hit
+    def windows(self, words: list[bytes]) -> list[tuple[float, int, int, str, float]]:
+        """``(weight, start, stop, licence, dice)`` of word windows that match a
+        template, the heaviest first. The weight is the size of the match, so that a
+        whole text comes before its parts and a licence before its relatives."""
+        places: dict[int, list[int]] = {}
+        users = self.users
+        for at, pair in enumerate(zip(words, words[1:])):
+            if pair in users:
+                for i in users[pair]:
+                    places.setdefault(i, []).append(at)
+        found = []
+        for i, own in places.items():
+            (name, template), length = self.templates[i], self.lengths[i]
+            # The template's bigrams in a window are at least this share of the template.
+            needed = max(1, math.ceil(self.ratio * len(template) - 1e-9))
+            for first, last in zip(own, own[needed - 1 :]):
+                if last - first > length - 2:
+                    continue
+                window = bigrams(words[first : first + length])
+                shared = len(window & template)
+                dice = 2 * shared / (len(window) + len(template))
+                if dice >= self.threshold:
+                    found.append((shared * dice, first, min(first + length, len(words)), name, dice))
+        return sorted(found, key=lambda w: (-w[0], w[1:]))
+
+    def scan(self, text: bytes) -> Iterator[tuple[int, int, str, float, bytes]]:
+        """``(first_line, last_line, licence, dice, passage)``, lines counted from 0.
+        Of overlapping windows the heaviest counts, and none that lies in a matching
+        line or paragraph."""
+        lines = text.split(b"\n")
+        split = [_WORD.findall(line) for line in text.lower().split(b"\n")]
+        starts = [0, *accumulate(map(len, split))]
+        words = [w for own in split for w in own]
+        taken: list[tuple[float, int, int]] = []
+
+        def whole(first: int, last: int) -> Iterator[tuple[int, int, str, float, bytes]]:
+            own = words[starts[first] : starts[last + 1]]
+            if hit := self.best(own):
+                taken.append((hit[1] * len(bigrams(own)), starts[first], starts[last + 1]))
+                yield first, last, *hit, b"\n".join(lines[first : last + 1])
+
+        opened = 0
+        for i, own in enumerate([*split, []]):
+            if own:
+                yield from whole(i, i)
                 continue
             # Repeats make a paragraph's set smaller than its text, so its own bigrams are counted, not its words.
-            if len(paragraph) > 1 and (hit := self.best([w for own in paragraph for w in own])):
-                yield i - len(paragraph), i - 1, *hit
-            paragraph = []
+            if i - opened > 1:
+                yield from whole(opened, i - 1)
+            opened = i + 1
+        if not (windows := self.windows(words)):
+            return
+        heaviest, inside, spans = np.zeros(len(words)), np.zeros(len(words), np.int64), None
+        for i, (weight, start, stop) in enumerate(taken, 1):
+            heaviest[start:stop] = np.maximum(heaviest[start:stop], weight)
+            inside[start:stop] = i
+        for weight, start, stop, licence, dice in windows:
+            passage = inside[start]
+            if heaviest[start:stop].max() >= weight or (passage and (inside[start:stop] == passage).all()):
+                continue
+            heaviest[start:stop] = weight
+            spans = spans or [m.span() for m in _WORD.finditer(text.lower())]
+            first, last = bisect_right(starts, start) - 1, bisect_right(starts, stop - 1) - 1
+            yield first, last, licence, dice, text[spans[start][0] : spans[stop - 1][1]]
 
 
 def licence_passages(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """``(doc_id, first_line, last_line, licence, dice, passage)`` for every line
-    or paragraph of ``docs`` that matches a template. Documents without a match,
+    """``(doc_id, first_line, last_line, licence, dice, passage)`` for every line,
+    paragraph or other passage of ``docs`` that matches a template. Documents without a match,
     NULL and empty texts give no row; rows that repeat an id are scanned each."""
     ship_package(docs.sparkSession)
 
@@ -101,9 +163,8 @@ def licence_passages(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
         for batch, texts in batches_by_text(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
-                for first, last, licence, dice in matcher.scan(text):
-                    passage = b"\n".join(text.split(b"\n")[first : last + 1]).decode("utf-8", "replace")
-                    rows.append((doc_id, first, last, licence, dice, passage))
+                for *found, passage in matcher.scan(text):
+                    rows.append((doc_id, *found, passage.decode("utf-8", "replace")))
             if rows:
                 names = ["doc_id", "first_line", "last_line", "licence", "dice", "passage"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)

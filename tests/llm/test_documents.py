@@ -163,6 +163,21 @@ def test_licence_passages(spark, made_documents, no_documents):
     assert licenses.licence_passages(made_documents).count() == licenses.licence_passages(no_documents).count() == 0
 
 
+def test_licence_notices_inside_longer_lines(spark):
+    # Invented prose around well-known notices.
+    notice = next(text for name, text in licenses.TEMPLATES if name == "Apache-2.0" and "obtain a copy" in text)
+    docs = spark.createDataFrame(
+        [
+            (1, "Intro\n\nThis project is released under the MIT License, see the file LICENSE for details."),
+            (2, "We wrote this tool in a rainy spring, with friends. " + notice + " It has since found many users, in towns near and far.\nThe end"),
+            (3, "The work was released under the bridge, and the driving license, version two, was not. " * 5),
+        ],
+        "doc_id long, text string",
+    )
+    found = [(r.doc_id, r.first_line, r.last_line, r.licence, r.dice, r.passage) for r in licenses.licence_passages(docs).orderBy("doc_id").collect()]
+    assert found == [(1, 2, 2, "MIT", 1.0, "released under the MIT License"), (2, 0, 0, "Apache-2.0", 1.0, notice)]
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
