@@ -178,6 +178,20 @@ def test_licence_notices_inside_longer_lines(spark):
     assert found == [(1, 2, 2, "MIT", 1.0, "released under the MIT License"), (2, 0, 0, "Apache-2.0", 1.0, notice)]
 
 
+def test_related_licences_are_told_apart():
+    matcher = licenses.LicenceMatcher(licenses.TEMPLATES, licenses.THRESHOLD)
+    for name, text in licenses.TEMPLATES:
+        for around in ("{}", "It was written over many long winters, by the fire, while snow fell on " * 9 + "{} And so it ends."):
+            assert [found[2] for found in matcher.scan(around.format(text).encode())] == [name], text
+    free = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    for name, words in (("LGPL-2.1", ("library", ";", "Lesser", ";", "2.1")), ("AGPL-3.0", ("program", ":", "Affero", ",", "3")), ("GPL-2.0", ("program", ";", "", ";", "2"))):
+        assert [found[2] for found in matcher.scan(free.format(*words).encode())] == [name]
+    opening, clauses, names, disclaimer = licenses._BSD
+    two, three = "\n\n".join([opening, clauses, disclaimer]), "\n\n".join([opening, clauses, "3. " + names, disclaimer])
+    assert {found[2] for found in matcher.scan(two.encode())} == {"BSD", "BSD-2-Clause"}
+    assert {found[2] for found in matcher.scan(three.encode())} == {"BSD", "BSD-3-Clause"}
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
