@@ -1,6 +1,7 @@
 """Document fingerprints from spot signatures: short chains of content words, each
 with the common word before it. Common words are spread evenly over running text
-and rare in menus and boilerplate, so the chains follow the prose.
+and rare in menus and boilerplate, so the chains follow the prose. Which words are
+common is counted in the documents themselves, per language.
 
 Everything runs inside Spark's own expressions.
 """
@@ -15,26 +16,55 @@ from pyspark.sql import functions as F
 
 from keyloom.session import read_table, write_once
 
-#: Common words of English, German, French and Spanish, after which chains start.
+#: Common words of English, German, French and Spanish, for texts without a collection to count in.
 COMMON_WORDS = (
     "a an and are as at be but by for from had has have he her his in is it its not of on or she that the their they this to was were "
     "which will with you das den der des die ein eine er es ist mit nicht sich sie und von zu aux ce dans elle est et il la le les "
     "ne pas pour que qui sur un une del el en las los no para por se su y"
 ).split()
+#: A word is common if it makes up this share of its language, of which there must be some words to count.
+COMMON_SHARE, COUNTED_WORDS = 0.01, 5000
 CHAIN = 3
-_COMMON = f"(?:{'|'.join(COMMON_WORDS)}) "
-#: An optional common word and up to CHAIN content words. Long runs of content words give several chains.
-_SPOT = f"(?<![^ ])(?:{_COMMON})?(?:(?!{_COMMON})[^ ]++ ){{1,{CHAIN}}}"
-
-
-def signatures(text: Column) -> Column:
-    """The sorted distinct hashes of the text's chains. Case and punctuation don't
-    count. A text without any letter or digit is one signature, an empty one none."""
-    words = F.concat(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "), F.lit(" "))
-    spots = F.transform(F.regexp_extract_all(words, F.lit(_SPOT), F.lit(0)), lambda s: F.shiftright(F.xxhash64(s), 24))
-    return F.when(text == "", F.array().cast("array<bigint>")).otherwise(
-        F.when(F.trim(words) == "", F.array(F.xxhash64(text))).otherwise(F.sort_array(F.array_distinct(spots)))
-    )
+#: Every run of CHAIN words.
+_RUN = f"(?<![^ ])(?=((?:[^ ]++ ){{{CHAIN}}}))"
+
+
+def _words(text: Column) -> Column:
+    """Lower-case words, each with a space after it."""
+    return F.concat(F.ltrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit(" "))
+
+
+def common_words(docs: DataFrame) -> list[str]:
+    """The most frequent words of every language in ``docs``. Without a column
+    ``lang``, all texts count as one language."""
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    each = docs.select(lang.alias("lang"), F.explode(F.split(F.rtrim(_words(F.col("text"))), " +")).alias("word")).where("word != ''")
+    counts = write_once(each.groupBy("lang", "word").agg(F.count("*").alias("n")), "word-counts")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= COUNTED_WORDS)
+    common = counts.join(F.broadcast(totals), counts["lang"].eqNullSafe(totals["lang"])).where(F.col("n") >= COMMON_SHARE * F.col("total"))
+    return sorted(r["word"] for r in common.select("word").distinct().collect())  # at most 1 / COMMON_SHARE per language
+
+
+def _spot(common: list[str]) -> str:
+    """A common word and up to CHAIN content words after it."""
+    by_letter: dict[str, list[str]] = {}
+    for word in common:
+        by_letter.setdefault(word[0], []).append(word[1:])
+    anchor = f"(?:{'|'.join(f'{first}(?:{"|".join(rest)})' for first, rest in by_letter.items())}) "
+    return f"(?<![^ ]){anchor}(?:(?!{anchor})[^ ]++ ){{1,{CHAIN}}}"
+
+
+def signatures(text: Column, common: list[str] = COMMON_WORDS) -> Column:
+    """The sorted distinct hashes of the text's chains, which start at the words in
+    ``common``. A text without any such chain has one for every run of words. Case
+    and punctuation don't count. A text without any letter or digit is one
+    signature, an empty one none."""
+    once = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)  # evaluates value a single time
+    runs = lambda words: once(F.regexp_extract_all(words, F.lit(_RUN), F.lit(1)), lambda r: F.when(F.size(r) > 0, r).otherwise(F.array(words)))
+    chains = lambda words: once(F.regexp_extract_all(words, F.lit(_spot(common)), F.lit(0)), lambda s: F.when(F.size(s) > 0, s).otherwise(runs(words)))
+    hashes = lambda words: F.sort_array(F.array_distinct(F.transform(chains(words) if common else runs(words), lambda s: F.shiftright(F.xxhash64(s), 24))))
+    found = once(_words(text), lambda words: F.when(F.trim(words) == "", F.array(F.xxhash64(text))).otherwise(hashes(words)))
+    return F.when(text == "", F.array().cast("array<bigint>")).otherwise(found)
 
 
 def fingerprint(found: Column) -> Column:
@@ -49,7 +79,7 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(every == 0, 1.0).otherwise(shared / every)
 
 
-def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def near_copies(docs: DataFrame, threshold: float = 0.8, common: list[str] = COMMON_WORDS) -> DataFrame:
     """``(a, b, likeness)``: pairs of distinct fingerprints at least ``threshold``
     alike, named by their smallest ``doc_id``. No pair is missed.
 
@@ -58,7 +88,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rarest signatures, and the lengths are checked before the sets are compared.
     Rows without an id, and empty texts, are in no pair.
     """
-    signed = docs.where("doc_id IS NOT NULL").select("doc_id", signatures(F.coalesce("text", F.lit(""))).alias("found"))
+    signed = docs.where("doc_id IS NOT NULL").select("doc_id", signatures(F.coalesce("text", F.lit("")), common).alias("found"))
     sets = write_once(
         signed.where(F.size("found") > 0).groupBy("found").agg(F.min("doc_id").alias("doc_id"))
         .withColumn("n", F.size("found")).withColumn("part", F.floor(F.log("n") / math.log(1 / threshold) + 1e-9)),
@@ -81,7 +111,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
+def with_next_text(docs: DataFrame, common: list[str] = COMMON_WORDS) -> DataFrame:
     """``(doc_id, text, found, next_text, next_found)``: each document's signatures,
     and text and signatures of the document with the next larger id; the first
     follows the last. NULL texts are empty; rows without an id come first.
@@ -101,7 +131,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     edges = F.broadcast(spark.createDataFrame(follows, "at long, before double"))
     copies = dealt.join(edges, "at").select("doc_id", "text", "at", F.col("before").alias("block"), F.lit(True).alias("copy"))
     both = dealt.select("doc_id", "text", "at", "block", F.lit(False).alias("copy")).unionByName(copies)
-    signed = both.repartition("block").withColumn("found", signatures(F.col("text")))
+    signed = both.repartition("block").withColumn("found", signatures(F.col("text"), common))
     order = Window.partitionBy("block").orderBy("copy", "at", "text")
     following = signed.withColumn("next_text", F.lead("text").over(order)).withColumn("next_found", F.lead("found").over(order))
     return following.where("NOT copy").select("doc_id", "text", "found", "next_text", "next_found")
@@ -110,9 +140,11 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 def edited_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the fingerprint of every document withstands an edit: the last quarter
     of the text is replaced by the start of the next document."""
-    docs = with_next_text(read_table(spark, base_dir, "documents")).withColumn("n_chars", F.length("text").cast("long"))
+    table = read_table(spark, base_dir, "documents")
+    common = common_words(table)
+    docs = with_next_text(table, common).withColumn("n_chars", F.length("text").cast("long"))
     edited = F.expr("concat(left(text, n_chars - n_chars DIV 4), left(next_text, n_chars DIV 4))")
-    changed = docs.withColumn("edited", edited).withColumn("edited_found", signatures(F.col("edited")))
+    changed = docs.withColumn("edited", edited).withColumn("edited_found", signatures(F.col("edited"), common))
     return changed.select(
         "doc_id",
         "n_chars",

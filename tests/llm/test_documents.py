@@ -127,6 +127,22 @@ def test_fingerprints(spark, made_documents, no_documents, data_root):
     assert spotsigs.with_next_text(no_documents).count() == 0
 
 
+def test_fingerprints_withstand_an_added_word(spark):
+    # Invented languages: one has a common word, "ja", the other has none.
+    r = random.Random(8)
+    plain = [f"q{r.randrange(10**6)}" for _ in range(300)]
+    running = ["ja" if i % 4 == 0 else f"v{r.randrange(10**6)}" for i in range(6000)]
+    docs = spark.createDataFrame([("x", " ".join(running)), ("y", " ".join(plain))], "lang string, text string")
+    common = spotsigs.common_words(docs)
+    assert common == ["ja"]
+    for words in (plain, running[:300]):
+        pair = spark.createDataFrame([(" ".join(words), " ".join([*words[:5], "added", *words[5:]]))], "a string, b string")
+        found = pair.select(*(spotsigs.signatures(F.col(c), common).alias(c) for c in "ab"))
+        assert found.select(spotsigs.likeness(F.col("a"), F.col("b"))).first()[0] > 0.95
+    menu = spark.createDataFrame([("ja one two three home products contact imprint",), ("ja one two three",)], "text string")
+    assert menu.select(spotsigs.signatures(F.col("text"), common)).distinct().count() == 1
+
+
 def test_pruned_pairs_equal_all_pairs(spark):
     r = random.Random(3)
     base = [f"w{r.randrange(900)}" if i % 3 else "the" for i in range(150)]
