@@ -45,7 +45,10 @@ def shape_features(texts: list[bytes]) -> np.ndarray:
         out[i, : _N * _N] = np.sqrt(pairs)
         # Distinct words among 64 neighbours: unlike the share in the whole text, it doesn't fall with length.
         whole = len(own) // 64 * 64
-        spans = np.sort(own[:whole].reshape(-1, 64), axis=1) if whole else np.sort(own)[None]
+        spans = own[:whole].reshape(-1, 64) if whole else own[None]
+        if 0 < whole < len(own):  # the last 64 words, so that the end counts too
+            spans = np.vstack([spans, own[-64:]])
+        spans = np.sort(spans, axis=1)
         fresh = (spans[:, 1:] != spans[:, :-1]).mean(axis=1) if spans.shape[1] > 1 else np.ones(1)
         out[i, _N * _N :] = fresh.mean(), fresh.min(), (own[1:] == own[:-1]).mean() if len(own) > 1 else 0, np.log(len(text) / len(own)), 1
     return out

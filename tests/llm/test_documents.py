@@ -208,6 +208,13 @@ def test_related_licences_are_told_apart():
     assert {found[2] for found in matcher.scan(three.encode())} == {"BSD", "BSD-3-Clause"}
 
 
+def test_repeated_words_count_to_the_end_of_a_text():
+    start = " ".join(f"w{i}" for i in range(64))
+    varied, repeated = (f"{start} {' '.join(tail)}".encode() for tail in ([f"v{i}" for i in range(63)], ["same", "word", "again"] * 21))
+    mean, least = quality.shape_features([varied, repeated])[:, -5:-3].T
+    assert mean[0] == least[0] == 1 and mean[1] < 0.7 and least[1] < 0.1
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
