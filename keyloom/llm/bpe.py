@@ -14,6 +14,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -178,6 +179,12 @@ class BytePairEncoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(lines: bytes) -> BytePairEncoder:
+    """The process's encoder: a worker that runs several tasks keeps the pieces it knows."""
+    return BytePairEncoder(lines)
+
+
 def encoded(docs: DataFrame, ranks_path: str | None = None, with_ids: bool = False) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` per row of ``docs``: the
     number of ids of its text, and checksums of the ids and of the bytes they
@@ -191,7 +198,7 @@ def encoded(docs: DataFrame, ranks_path: str | None = None, with_ids: bool = Fal
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BytePairEncoder(lines.value)
+        encoder = shared_encoder(lines.value)
         for batch, texts in batches_by_text(batches):
             ids = encoder.encode([t.decode("utf-8", "replace") for t in texts])
             columns = [

@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,12 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """The process's tokenizer: a worker that runs several tasks keeps the words it knows."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """``(doc_id, start, length, ids_crc32, doc_tokens)`` per piece of at most
     ``capacity`` ids; every document ends with ``END_ID``. ``with_ids`` adds the
@@ -65,7 +72,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, wit
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = shared_tokenizer(shared.value)
         for batch, texts in batches_by_text(batches):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):

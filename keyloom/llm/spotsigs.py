@@ -125,10 +125,11 @@ def with_next_text(docs: DataFrame, common: list[str] = COMMON_WORDS) -> DataFra
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), at.alias("at")).withColumn("place", F.col("at").cast("double"))
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(rows.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.2 / ranges)))
-    dealt = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="block").transform(rows) if cuts else rows.withColumn("block", F.lit(0.0))
+    dealt = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="block").transform(rows) if cuts else rows.withColumn("block", F.lit(0))
+    dealt = dealt.withColumn("block", F.col("block").cast("int"))  # a window on doubles would shuffle the texts again
     firsts = sorted((r["block"], r["first"]) for r in dealt.groupBy("block").agg(F.min("at").alias("first")).collect())  # one row per range
     follows = [(start, firsts[i - 1][0]) for i, (_, start) in enumerate(firsts)]
-    edges = F.broadcast(spark.createDataFrame(follows, "at long, before double"))
+    edges = F.broadcast(spark.createDataFrame(follows, "at long, before int"))
     copies = dealt.join(edges, "at").select("doc_id", "text", "at", F.col("before").alias("block"), F.lit(True).alias("copy"))
     both = dealt.select("doc_id", "text", "at", "block", F.lit(False).alias("copy")).unionByName(copies)
     signed = both.repartition("block").withColumn("found", signatures(F.col("text"), common))
