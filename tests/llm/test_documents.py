@@ -83,15 +83,18 @@ def test_packed_ids_are_the_tokenizers(made_documents):
         assert np.frombuffer(ids, "<u4").tolist() == model.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
 
 
-def test_patterns_hold_the_demand_with_little_waste():
+def test_patterns_hold_the_demand_with_little_waste(spark):
     r = np.random.default_rng(1)
     sizes, counts = np.unique(4 * r.integers(1, 129, 20_000), return_counts=True)
-    demand = dict(zip(sizes.tolist(), counts.tolist()))
-    plan = packing.plan_patterns(demand, 512)
-    placed = {s: sum(p.get(s, 0) * n for p, n in plan) for s in demand}
-    assert placed == demand and all(sum(s * k for s, k in p.items()) <= 512 for p, _ in plan)
-    assert sum(n for _, n in plan) <= 1.02 * (sizes * counts).sum() / 512 + 2
-    assert packing.plan_patterns({}, 512) == []
+    demand = spark.createDataFrame(list(zip(sizes.tolist(), counts.tolist())), "size int, count long")
+    placed, held = {int(s): [] for s in sizes}, {}
+    for slot in packing._slots(demand, 512).collect():
+        placed[slot.slot_size] += range(slot.low, slot.high)
+        for sequence in range(slot.base, slot.base + (slot.high - slot.low) // slot.each):
+            held[sequence] = held.get(sequence, 0) + slot.each * slot.slot_size
+    assert all(sorted(placed[s]) == list(range(n)) for s, n in zip(sizes.tolist(), counts.tolist()))
+    assert max(held.values()) <= 512 and len(held) <= 1.02 * (sizes * counts).sum() / 512 + 2
+    assert packing._slots(demand.limit(0), 512).count() == 0
 
 
 def test_byte_pairs_equal_tiktoken():
