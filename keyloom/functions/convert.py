@@ -32,12 +32,6 @@ def normalize_column(name: str, dtype: T.DataType, null_date_as_epoch: bool = Tr
     return c
 
 
-def field_mappings(df: DataFrame) -> dict[str, str]:
-    """Store type of every field that carries one (``date``, ``double``,
-    ``text``...), read from the column metadata set by the conversions."""
-    return {f.name: f.metadata[MAPPING_KEY] for f in df.schema.fields if MAPPING_KEY in f.metadata}
-
-
 def doc_normalize(df: DataFrame, null_date_as_epoch: bool = True) -> DataFrame:
     """Normalise every top-level column by its type, keeping column order, in one
     projection."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,6 @@ from pyspark.sql import types as T
 REPLACE, SKIP, UPSERT = "replace", "skip", "upsert"
 _ALIASES = {None: REPLACE, "default": REPLACE, REPLACE: REPLACE, SKIP: SKIP, UPSERT: UPSERT}
 
-# Ordering given to stored rows so every batch row comes after them.
-STORED_ORDER = -(2**63)
-
 
 def resolve_strategy(strategy: str | None) -> str:
     """Canonical rule name; ``None`` and ``default`` mean replace, anything unknown raises."""
@@ -118,45 +116,28 @@ def merge_skip(old: DataFrame | None, new: DataFrame, order: str = "seq") -> Dat
     return _union(skip_additions(old, distinct_rows(new), order), old)
 
 
-def _fold_maps(old: DataFrame | None, new: DataFrame, order: str, map_cols: list[str]) -> DataFrame:
+def _fold_maps(new: DataFrame, order: str, map_cols: list[str]) -> DataFrame:
     """Fold map columns per id in order: each entry of a later non-NULL map sets
     its key (even to a NULL value) and other keys stay. Done on entries, not
     whole maps, so no id's rows are ever collected together."""
-    parts = []
-    for side, ord_col in ((new, F.col(order)), (old, F.lit(STORED_ORDER))):
-        if side is None:
-            continue
-        for m in map_cols:
-            if m not in side.columns:
-                continue
-            parts.append(
-                side.select(
-                    "_id",
-                    F.lit(m).alias("__field"),
-                    ord_col.cast("long").alias("__ord"),
-                    F.col(f"`{m}`").isNotNull().alias("__present"),
-                    F.explode_outer(F.col(f"`{m}`")).alias("__k", "__v"),
-                ).where(F.col("__present"))
-            )
-    if not parts:
-        return None
-    entries = parts[0]
-    for p in parts[1:]:
-        entries = entries.unionByName(p)
-    per_key = entries.groupBy("_id", "__field", "__k").agg(
-        F.max_by("__v", "__ord").alias("__v")
-    )
+    parts = [
+        new.select(
+            "_id",
+            F.lit(m).alias("__field"),
+            F.col(order).cast("long").alias("__ord"),
+            F.explode_outer(F.col(f"`{m}`")).alias("__k", "__v"),
+        ).where(F.col(f"`{m}`").isNotNull())
+        for m in map_cols
+    ]
+    entries = reduce(DataFrame.unionByName, parts)
+    per_key = entries.groupBy("_id", "__field", "__k").agg(F.max_by("__v", "__ord").alias("__v"))
     # One grouping per id builds every map column; an id whose column was never
     # present (all NULL maps) keeps NULL, a present but empty map stays empty.
     maps = []
     for m in map_cols:
         mine = F.col("__field") == F.lit(m)
         entry = F.when(mine & F.col("__k").isNotNull(), F.struct(F.col("__k"), F.col("__v")))
-        maps.append(
-            F.when(
-                F.max(mine.cast("int")) == 1, F.map_from_entries(F.collect_list(entry))
-            ).alias(m)
-        )
+        maps.append(F.when(F.max(mine.cast("int")) == 1, F.map_from_entries(F.collect_list(entry))).alias(m))
     return per_key.groupBy("_id").agg(*maps)
 
 
@@ -170,34 +151,51 @@ def _last_present(c: Column, dtype: T.DataType) -> Column:
     return F.max_by(c, F.when(c.isNotNull(), F.col("__ord")))
 
 
+def _fold_rows(new: DataFrame, order: str) -> DataFrame:
+    """One row per id of a batch: its rows applied in order, field by field."""
+    maps = [f.name for f in new.schema.fields if isinstance(f.dataType, T.MapType)]
+    fields = [f for f in new.schema.fields if f.name != "_id" and f.name not in maps]
+    ordered = new.withColumn("__ord", F.col(order).cast("long"))
+    folded = ordered.groupBy("_id").agg(*[_last_present(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in fields])
+    if maps:
+        folded = folded.join(_fold_maps(new, order, maps), "_id", "left")
+    return folded.select(*[F.col(f"`{c}`") for c in new.columns])
+
+
+def _newer(new: Column, old: Column, new_type: T.DataType, old_type: T.DataType) -> Column:
+    """A stored value with a newer one applied: structs merge field by field, maps
+    entry by entry, and any other value gives way unless the newer one is NULL."""
+    if isinstance(new_type, T.MapType):
+        kept = F.map_filter(old, lambda k, _: ~F.array_contains(F.map_keys(new), k))
+        return F.coalesce(F.map_concat(kept, new), new, old)
+    if isinstance(new_type, T.StructType):
+        news, olds = ({f.name: f.dataType for f in t.fields} for t in (new_type, old_type))
+        fields = [
+            (_newer(new[n], old[n], news[n], olds[n]) if n in news and n in olds else (new if n in news else old)[n]).alias(n)
+            for n in dict.fromkeys([*news, *olds])
+        ]
+        return F.when(new.isNotNull() | old.isNotNull(), F.struct(*fields))
+    return F.coalesce(new, old)
+
+
 def merge_upsert(old: DataFrame | None, new: DataFrame, order: str = "seq") -> DataFrame:
     """Start from the stored document (all NULL when there is none) and apply the
     id's batch rows in order: a non-NULL field replaces the current value, a NULL
     field leaves it; structs merge field by field and maps entry by entry.
-    Fields only the stored side has come from it alone."""
-    map_cols = [f.name for f in new.schema.fields if isinstance(f.dataType, T.MapType)]
-    if old is not None:
-        for f in old.schema.fields:
-            if isinstance(f.dataType, T.MapType) and f.name not in map_cols:
-                map_cols.append(f.name)
-    new_o = new.withColumn("__ord", F.col(order).cast("long"))
-    both = new_o
-    if old is not None:
-        both = new_o.unionByName(
-            old.withColumn("__ord", F.lit(STORED_ORDER)), allowMissingColumns=True
-        )
-    scalars = [c for c in both.columns if c not in ("_id", "__ord") and c not in map_cols]
-    types = {f.name: f.dataType for f in both.schema.fields}
-    folded = both.groupBy("_id").agg(
-        *[_last_present(F.col(f"`{c}`"), types[c]).alias(c) for c in scalars]
-    )
-    maps = _fold_maps(old, new, order, map_cols)
-    if maps is not None:
-        folded = folded.join(maps, "_id", "left")
-    out_cols = ["_id"] + [c for c in new.columns if c != "_id"]
-    if old is not None:
-        out_cols += [c for c in old.columns if c not in out_cols]
-    return folded.select(*[F.col(f"`{c}`") for c in out_cols])
+    Fields only the stored side has come from it alone. The batch is folded to one
+    row per id first, so the stored table is shuffled once, by one join."""
+    folded = _fold_rows(new, order)
+    if old is None:
+        return folded
+    news, olds = ({f.name: f.dataType for f in side.schema.fields} for side in (new, old))
+    merged = []
+    for name in dict.fromkeys([c for c in [*new.columns, *old.columns] if c != "_id"]):
+        n, o = F.col(f"n.`{name}`"), F.col(f"o.`{name}`")
+        if name in news and name in olds:
+            merged.append(_newer(n, o, news[name], olds[name]).alias(name))
+        else:
+            merged.append((n if name in news else o).alias(name))
+    return folded.alias("n").join(old.alias("o"), "_id", "full_outer").select("_id", *merged)
 
 
 def new_ids(df: DataFrame, load_id: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from keyloom.functions.cells import cell_text
 from keyloom.functions.convert import date_suffix_typing, doc_normalize
 from keyloom.functions.keys import doc_id_single
 from keyloom.operators.cells import (
+    CELL_KEY,
     cells_to_rows,
     collapse_versions,
     fixed_cells,
@@ -23,6 +24,7 @@ from keyloom.plans.loads import accepted_rows, key_rejects, load_cells
 from keyloom.session import read_table, run_dir, use_utc
 from keyloom.sources.cellstore import create_cell_table, read_cells, write_cells
 from keyloom.sources.documents import write_documents
+from keyloom.sources.folders import LoadFolders
 
 PERSON_CELL_COLUMNS = ["birthday", "age", "description", "decimal", "attrs"]
 STORED_QUALIFIERS = ["birthday", "age", "description", "decimal", "attrs", "nickname", "batch_no", "seq"]
@@ -95,28 +97,25 @@ def person_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def person_load_incremental(spark: SparkSession, base_dir: str, target: str | None = None,
                             stop_after: int | None = None) -> DataFrame:
-    """Person batches applied and committed one at a time onto the stored
-    cells. Each committed version is a full table of current cells."""
-    stored = _stored_cells(spark, base_dir)
-    target = target or run_dir(spark, "cells-incremental")
-    families = create_cell_table(spark, target, ["uc", *_families(stored)])
-    initial = collapse_versions(stored)
-    batches = _persons(spark, base_dir)
-    key_rejects(batches, ["name"], reject_empty=True).write.mode("overwrite").partitionBy("batch_no").parquet(
-        f"{target}/rejects"
-    )
+    """Person batches applied one at a time onto the stored cells. Each batch adds a
+    folder with its latest put per cell; reading takes the latest of all, so a
+    batch costs the same however large the table is."""
+    folders = LoadFolders(spark, target or run_dir(spark, "cells-incremental"))
 
-    def step(current, batch, out):
+    def step(batch: DataFrame, load_key: str) -> None:
         good = accepted_rows(batch, ["name"], reject_empty=True)
-        puts = rows_to_cells(good.withColumn("__put_order", F.col("seq").cast("long")), "name", "uc",
-                             keep=["__put_order"])
-        base = current.withColumn("written_at", F.lit(0).cast("timestamp"))
-        write_cells(merge_puts(base, puts, "__put_order"), out, families)
-
-    return apply_batches(
-        spark, batches, initial, target, step,
-        stop_after=stop_after, read_version=lambda path: read_cells(spark, path),
-    )
+        puts = rows_to_cells(good.withColumn("put_order", F.col("seq").cast("long")), "name", "uc", keep=["put_order"])
+        newest = F.max_by(F.struct("value", "put_order"), F.struct("put_order", "value")).alias("v")
+        folder = folders.new_folder()
+        puts.groupBy(*CELL_KEY).agg(newest).select(*CELL_KEY, "v.value", "v.put_order").write.parquet(f"{folder}/cells")
+        key_rejects(batch, ["name"], reject_empty=True).write.parquet(f"{folder}/rejects")
+        folders.record(load_key, folder)
+
+    apply_batches(_persons(spark, base_dir), folders.holds, step, stop_after=stop_after)
+    stored, loads = _stored_cells(spark, base_dir), folders.all()
+    if not loads:
+        return collapse_versions(stored)
+    return merge_puts(stored, spark.read.parquet(*[f"{load.folder}/cells" for load in loads]), "put_order")
 
 
 def kv_current(spark: SparkSession, base_dir: str) -> DataFrame:

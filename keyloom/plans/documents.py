@@ -17,6 +17,8 @@ from keyloom.functions.text import name_normal_form
 from keyloom.operators import merge as M
 from keyloom.operators.graph import connected_components, star_edges, with_component_sizes
 from keyloom.operators.terms import document_frequency, single_analyzer_terms, term_table
+from keyloom.plans.incremental import load_document_batches
+from keyloom.plans.index import DocumentIndex
 from keyloom.plans.loads import key_rejects, load_documents
 from keyloom.session import read_table, run_dir, use_utc
 from keyloom.sources.documents import document_json, read_json_lines, write_documents, write_json_lines
@@ -50,9 +52,10 @@ def keyed_persons(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_doc_id(rows, PERSON_KEY)
 
 
-def person_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One document per composite id, the greatest seq winning (for analysis)."""
-    return M.pick_one_per_key(keyed_persons(spark, base_dir), "_id", "seq")
+def person_documents(spark: SparkSession, base_dir: str, *fields: str) -> DataFrame:
+    """The named fields of one document per composite id, the greatest seq winning (for
+    analysis). Other columns are not read."""
+    return M.pick_one_per_key(keyed_persons(spark, base_dir).select("_id", "seq", *fields), "_id", "seq")
 
 
 # ---- ids and conversions -------------------------------------------------
@@ -144,11 +147,18 @@ def load_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return _finish_load(spark, _load(spark, base_dir, "upsert"), "persons-upsert")
 
 
+def _recreated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored index after a load that discards it."""
+    index = DocumentIndex(spark, run_dir(spark, "persons-recreate"), "persons")
+    index.put_table(stored_documents(spark, base_dir))
+    index.load(persons(spark, base_dir), PERSON_KEY, "replace", discard=True)
+    return index.documents()
+
+
 def load_recreate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Discard the stored index, then load all batches under replace."""
-    docs = _finish_load(spark, _load(spark, base_dir, "replace", recreate=True), "persons-recreate")
-    return docs.select(*DOCUMENT_COLUMNS[:-2], F.lit(None).cast("string").alias("source"),
-                       F.lit(None).cast("timestamp").alias("updated_at"))
+    """Discard the stored index and load all batches under replace, as one step."""
+    return _recreated(spark, base_dir).select(*DOCUMENT_COLUMNS[:-2], F.lit(None).cast("string").alias("source"),
+                                              F.lit(None).cast("timestamp").alias("updated_at"))
 
 
 def load_append(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,20 +202,34 @@ def merged_term_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_incremental(spark: SparkSession, base_dir: str, target: str | None = None, stop_after: int | None = None):
-    """Apply batches one at a time under replace, committing each. See
-    :func:`keyloom.plans.incremental.apply_batches`."""
-    from keyloom.plans.incremental import apply_document_batches
+    """Load the batches into the stored index one at a time under replace; a run
+    that stopped goes on after its last recorded batch."""
+    index = DocumentIndex(spark, target or run_dir(spark, "persons-incremental"), "persons")
+    index.put_table(stored_documents(spark, base_dir))
+    return load_document_batches(index, persons(spark, base_dir), PERSON_KEY, stop_after=stop_after)
 
-    target = target or run_dir(spark, "persons-incremental")
-    return apply_document_batches(
-        spark,
-        persons(spark, base_dir),
-        stored_documents(spark, base_dir),
-        target,
-        key=PERSON_KEY,
-        strategy="replace",
-        stop_after=stop_after,
-    )
+
+FIRST_BATCHES = 6
+
+
+def rebuild_named_index(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Renew the index ``Test`` in two runs. The first discards the stored documents
+    and loads the first batches; the second finds the index by its name and adds
+    the persons still missing."""
+    root = root or run_dir(spark, "indexes")
+    DocumentIndex(spark, root, "Test").put_table(stored_documents(spark, base_dir))
+    rows, early = persons(spark, base_dir), F.col("batch_no") <= FIRST_BATCHES
+    DocumentIndex(spark, root, "Test").load(rows.where(early), PERSON_KEY, "replace", discard=True)
+    DocumentIndex(spark, root, "test").load(rows.where(~early), PERSON_KEY, "skip")
+    return DocumentIndex(spark, root, "test").documents()
+
+
+def index_mappings(spark: SparkSession, base_dir: str, strategy: str = "upsert") -> DataFrame:
+    """How the index maps the fields that a load converts or analyses, and how many documents fill them."""
+    index = DocumentIndex(spark, run_dir(spark, "indexes"), "persons")
+    index.put_table(stored_documents(spark, base_dir))
+    index.load(persons(spark, base_dir), PERSON_KEY, strategy, analyzers=PERSON_ANALYZERS)
+    return index.mapped_fields()
 
 
 # ---- merge decisions -------------------------------------------------------
@@ -225,13 +249,13 @@ def _new_and_old(spark: SparkSession, base_dir: str):
 def skip_decision(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which id the skip rule keeps from where: stored, or the first batch row."""
     new, old = _new_and_old(spark, base_dir)
-    return _origin(M.merge_skip(old, new))
+    return _origin(M.merge_skip(old.select("_id"), new.select("_id", "seq")))
 
 
 def replace_decision(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which id the replace rule keeps from where: the latest batch row, or stored."""
     new, old = _new_and_old(spark, base_dir)
-    return _origin(M.merge_replace(old, new))
+    return _origin(M.merge_replace(old.select("_id"), new.select("_id", "seq")))
 
 
 def upsert_decision(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -247,11 +271,8 @@ def append_decision(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recreate_decision(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest batch row per id when the stored index is discarded; written with overwrite."""
-    new, _ = _new_and_old(spark, base_dir)
-    out = run_dir(spark, "recreate")
-    M.merge_replace(None, new).select("_id", "seq").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """The batch row each id holds once the stored index is discarded."""
+    return _recreated(spark, base_dir).select("_id", "seq")
 
 
 # ---- audits ------------------------------------------------------------------
@@ -378,22 +399,22 @@ def person_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyword_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each person document's description as one keyword term."""
-    return single_analyzer_terms(person_documents(spark, base_dir), "description", "keyword")
+    return single_analyzer_terms(person_documents(spark, base_dir, "description"), "description", "keyword")
 
 
 def standard_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standard word terms of each person document's description."""
-    return single_analyzer_terms(person_documents(spark, base_dir), "description", "standard")
+    return single_analyzer_terms(person_documents(spark, base_dir, "description"), "description", "standard")
 
 
 def ngram_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Character 1- and 2-grams of each person document's name."""
-    return single_analyzer_terms(person_documents(spark, base_dir), "name", "ngram")
+    return single_analyzer_terms(person_documents(spark, base_dir, "name"), "name", "ngram")
 
 
 def analyzed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword, standard and n-gram terms of name and description."""
-    return term_table(person_documents(spark, base_dir), {"name": ["ngram"], "description": ["ngram"]})
+    return term_table(person_documents(spark, base_dir, "name", "description"), {"name": ["ngram"], "description": ["ngram"]})
 
 
 def stored_terms(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,98 +1,50 @@
-"""Batch-at-a-time loads that commit after every batch and resume after a stop.
+"""Batch-at-a-time loads that record every batch and resume after a stop.
 
-The target folder holds one folder per committed batch (``versions/<n>``) and a
-commit log (``commits``) with one row per committed batch number. A batch's
-table is written in full before its commit row, so a stop between the two
-leaves the batch uncommitted and it is simply applied again. A run starts from
-the last committed version, or from the stored table when nothing is
-committed, and skips committed batches, so re-running is a no-op.
+Each batch adds its own folder to the table (:mod:`keyloom.sources.folders`), so
+its cost does not grow with the table. Reading merges the folders in the order of
+the rows, not of their arrival: a late batch gives the same table, and a batch
+that was recorded is never applied again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.plans.loads import load_documents, read_or_none
-from keyloom.sources.documents import default_buckets, open_bucketed_documents, write_bucketed_documents
-
-
-def committed_batches(spark: SparkSession, target: str) -> list[int]:
-    """Batch numbers recorded in the target's commit log."""
-    log = read_or_none(spark, f"{target}/commits")
-    if log is None:
-        return []
-    return sorted(r["batch_no"] for r in log.select("batch_no").distinct().collect())
-
-
-def _commit(spark: SparkSession, target: str, batch_no: int) -> None:
-    spark.createDataFrame([(batch_no,)], "batch_no long").coalesce(1).write.mode("append").parquet(
-        f"{target}/commits"
-    )
+from keyloom.plans.index import DocumentIndex
 
 
 def apply_batches(
-    spark: SparkSession,
     batches: DataFrame,
-    initial: DataFrame | None,
-    target: str,
-    step: Callable[[DataFrame | None, DataFrame, str], None],
+    done: Callable[[str], bool],
+    step: Callable[[DataFrame, str], None],
     batch_col: str = "batch_no",
     stop_after: int | None = None,
-    read_version: Callable[[str], DataFrame] | None = None,
-) -> DataFrame | None:
-    """Apply ``batches`` in ``batch_col`` order with ``step(current, batch, out)``,
-    which must write the new table to ``out``. ``stop_after`` stops the run after
-    that many newly committed batches (to exercise a restart). ``read_version``
-    reads a written version (Parquet by default). Returns the current table."""
-    read_version = read_version or spark.read.parquet
-    done = committed_batches(spark, target)
-    current = read_version(f"{target}/versions/{done[-1]}") if done else initial
-    # The list of batch numbers is small (one entry per delivery).
+) -> None:
+    """Call ``step(batch, key)`` for every batch that is not ``done``, in ``batch_col``
+    order. ``stop_after`` ends the run after so many batches."""
+    # One number per delivery, so the list is small.
     numbers = sorted(r[0] for r in batches.select(batch_col).distinct().collect())
-    applied = 0
-    for n in numbers:
-        if n in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        out = f"{target}/versions/{n}"
-        step(current, batches.where(F.col(batch_col) == F.lit(n)), out)
-        _commit(spark, target, n)
-        current = read_version(out)
-        applied += 1
-    return current
+    waiting = [n for n in numbers if not done(f"{batch_col}={n}")]
+    for n in waiting[:stop_after]:
+        step(batches.where(F.col(batch_col) == F.lit(n)), f"{batch_col}={n}")
 
 
-def apply_document_batches(
-    spark: SparkSession,
+def load_document_batches(
+    index: DocumentIndex,
     batches: DataFrame,
-    stored: DataFrame | None,
-    target: str,
     key: Sequence[str],
     strategy: str = "replace",
     order_by: str = "seq",
     stop_after: int | None = None,
     batch_col: str = "batch_no",
-    buckets: int | None = None,
 ) -> DataFrame:
-    """Document load committed batch by batch. Every version is written
-    bucketed by ``_id``, so the next batch's merge reads the table bucket by
-    bucket and shuffles only the batch. Rejected rows do not depend on the
-    table, so all batches' rejects are written once, partitioned by batch
-    (rewriting them on a restart gives the same folders)."""
-    buckets = buckets or default_buckets(spark, stored)
-    first = load_documents(batches, key=key, strategy=strategy, order_by=order_by)
-    if first.rejects is not None:
-        first.rejects.write.mode("overwrite").partitionBy(batch_col).parquet(f"{target}/rejects")
+    """Load batches into an index one at a time; returns its documents."""
 
-    def step(current, batch, out):
-        load = load_documents(batch, existing=current, key=key, strategy=strategy, order_by=order_by)
-        write_bucketed_documents(load.documents, out, buckets)
+    def step(batch: DataFrame, load_key: str) -> None:
+        index.load(batch, key, strategy, order_by, load_key=load_key, series="batches")
 
-    return apply_batches(
-        spark, batches, stored, target, step, batch_col=batch_col, stop_after=stop_after,
-        read_version=lambda path: open_bucketed_documents(spark, path, buckets),
-    )
+    apply_batches(batches, index.folders.holds, step, batch_col, stop_after)
+    return index.documents()

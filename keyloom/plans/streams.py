@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.plans.index import DocumentIndex
 from keyloom.session import read_table, run_dir, use_utc
 from keyloom.streaming.loads import stream_documents, stream_puts
 from keyloom.streaming.query_log import dedup_requests, hourly_counts
@@ -31,9 +32,10 @@ def stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the person feed read as a stream into the stored index."""
     use_utc(spark)
     out = run_dir(spark, "stream-upsert")
-    stored = read_table(spark, base_dir, "stored_documents")
+    index = DocumentIndex(spark, out, "persons")
+    index.put_table(read_table(spark, base_dir, "stored_documents"))
     return stream_documents(
-        spark, *_source(base_dir, "person_batches"), stored, f"{out}/index", f"{out}/checkpoint",
+        spark, *_source(base_dir, "person_batches"), index, f"{out}/checkpoint",
         key=["name", "birthday"], strategy="upsert",
     )
 

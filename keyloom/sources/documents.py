@@ -58,57 +58,3 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read JSON-lines documents back under the table's schema."""
     lines = spark.read.text(path)
     return lines.select(F.from_json("value", schema, JSON_TIMES).alias("d")).select("d.*")
-
-
-ROWS_PER_BUCKET = 2_000_000
-
-
-def default_buckets(spark: SparkSession, table: DataFrame | None = None) -> int:
-    """Buckets of a document table kept across loads: one per two million
-    documents of ``table`` (a footer-level count), at most the session's
-    shuffle partition count. Every load then joins on ``_id`` without
-    shuffling the table, only the batch."""
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    if table is None:
-        return limit
-    return max(1, min(limit, -(-table.count() // ROWS_PER_BUCKET)))
-
-
-def bucketed_table_name(path: str) -> str:
-    """A catalog name derived from the folder, so any session can reopen it."""
-    import hashlib
-
-    return "keyloom_docs_" + hashlib.md5(path.encode("utf-8")).hexdigest()[:16]
-
-
-def write_bucketed_documents(docs: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
-    """Write the document table bucketed and sorted by ``_id`` (one file per
-    bucket) as a catalog table at ``path``; return it as read back."""
-    spark = docs.sparkSession
-    name = bucketed_table_name(path)
-    buckets = buckets or default_buckets(spark)
-    (
-        docs.repartition(buckets, "_id")
-        .write.mode("overwrite")
-        .format("parquet")
-        .bucketBy(buckets, "_id")
-        .sortBy("_id")
-        .option("path", path)
-        .saveAsTable(name)
-    )
-    return spark.table(name)
-
-
-def open_bucketed_documents(spark: SparkSession, path: str, buckets: int | None = None) -> DataFrame:
-    """Reopen a bucketed document table written by :func:`write_bucketed_documents`
-    (registering it again in a new session), so joins on ``_id`` read it
-    bucket by bucket instead of shuffling it."""
-    name = bucketed_table_name(path)
-    buckets = buckets or default_buckets(spark)
-    if not spark.catalog.tableExists(name):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
-        spark.sql(
-            f"CREATE TABLE {name} ({cols}) USING parquet "
-            f"CLUSTERED BY (_id) SORTED BY (_id) INTO {int(buckets)} BUCKETS LOCATION '{path}'"
-        )
-    return spark.table(name)

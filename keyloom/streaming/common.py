@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -65,35 +63,3 @@ def run_until_caught_up(writer, checkpoint: str, spark: SparkSession | None = No
             spark.conf.set(key, previous)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-
-class CommitLog:
-    """Batch ids whose output is complete, kept as a Parquet folder.
-
-    A step writes its output first and records the batch id last, so a batch
-    that stopped half way is redone in full on replay; a recorded batch is
-    skipped."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def _log(self):
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
-    def latest(self) -> int | None:
-        """The last committed batch id (one aggregate, not the whole log)."""
-        log = self._log()
-        return None if log is None else log.agg(F.max("batch_id")).first()[0]
-
-    def contains(self, batch_id: int) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
-
-    def record(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(
-            self.path
-        )

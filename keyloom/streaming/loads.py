@@ -1,8 +1,13 @@
-"""Keyed loads fed by streams: each micro-batch is merged into the current
-table and committed under its batch id."""
+"""Keyed loads fed by streams: every micro-batch adds one folder to its table.
+
+A micro-batch is known by the stream's own id, which its checkpoint keeps, and its
+number. A replay after a restart is therefore skipped, while a stream with a new
+checkpoint adds its rows to a table that already exists.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -10,71 +15,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.cells import CELL_COLUMNS, CELL_KEY
-from keyloom.plans.loads import load_documents
+from keyloom.plans.index import DocumentIndex
 from keyloom.session import use_utc
-from keyloom.sources.cellstore import create_cell_table, write_cells
-from keyloom.sources.documents import default_buckets, open_bucketed_documents, write_bucketed_documents
-from keyloom.streaming.common import CommitLog, parquet_stream, run_until_caught_up
-
-
-class VersionedTable:
-    """A table kept as one folder per committed batch id plus a commit log."""
-
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None, bucketed: bool = False):
-        self.spark = spark
-        self.root = root
-        self.initial = initial
-        self.bucketed = bucketed
-        self.buckets = default_buckets(spark, initial) if bucketed else None
-        self.log = CommitLog(spark, f"{root}/commits")
+from keyloom.sources.folders import LoadFolders
+from keyloom.streaming.common import parquet_stream, run_until_caught_up
 
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.root}/versions/{batch_id}"
 
-    def current(self) -> DataFrame | None:
-        last = self.log.latest()
-        if last is None:
-            return self.initial
-        if self.bucketed:
-            return open_bucketed_documents(self.spark, self.version_path(last), self.buckets)
-        return self.spark.read.parquet(self.version_path(last))
-
-    def is_committed(self, batch_id: int) -> bool:
-        return self.log.contains(batch_id)
+def micro_batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """The id that the checkpoint gave its stream, and the micro-batch's number."""
+    stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{stream}-{batch_id}"
 
 
 def stream_documents(
     spark: SparkSession,
     feed_folder: str,
     pattern: str | None,
-    stored: DataFrame | None,
-    root: str,
+    index: DocumentIndex,
     checkpoint: str,
     key: Sequence[str],
     strategy: str = "upsert",
     order_by: str = "seq",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Merge each micro-batch of the feed into the document table under
-    ``strategy``. Versions are bucketed by ``_id``, so a micro-batch's merge
-    shuffles only the micro-batch. A micro-batch already committed (a replay after a restart)
-    is skipped; one that stopped half way is redone from the previous
-    version. Rejected rows go to ``rejects/<batch id>``."""
+    """Load each micro-batch of the feed into an index under ``strategy`` and return
+    the index's documents. Rows are applied in ``order_by`` order whichever
+    micro-batch brings them. Rejected rows are kept beside each load."""
     use_utc(spark)
-    table = VersionedTable(spark, root, stored, bucketed=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        load = load_documents(batch, existing=table.current(), key=key, strategy=strategy, order_by=order_by)
-        write_bucketed_documents(load.documents, table.version_path(batch_id), table.buckets)
-        if load.rejects is not None:
-            load.rejects.write.mode("overwrite").parquet(f"{root}/rejects/{batch_id}")
-        table.log.record(batch_id)
+        index.load(batch, key, strategy, order_by, load_key=micro_batch_key(spark, checkpoint, batch_id), series="stream")
 
     writer = parquet_stream(spark, feed_folder, pattern, max_files_per_trigger).writeStream.foreachBatch(apply)
     run_until_caught_up(writer, checkpoint)
-    return table.current()
+    return index.documents()
 
 
 def stream_puts(
@@ -91,15 +65,18 @@ def stream_puts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply single-cell puts as they stream in; the latest ``put_at`` wins per
-    row key even when it arrives first, because the current table keeps each
-    cell's put time and a micro-batch merges by it. The cell table (without
-    put times) is rewritten per batch as ``<root>/cells_table``."""
+    row key even when it arrives first. Each micro-batch stores its latest put per
+    cell with its time, and reading takes the latest of all."""
     use_utc(spark)
-    table = VersionedTable(spark, root, None)
-    cells_table = f"{root}/cells_table"
+    folders = LoadFolders(spark, root)
+
+    def latest(puts: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct("value", "put_at"), F.struct("put_at", "value")).alias("v")
+        return puts.groupBy(*CELL_KEY).agg(newest).select(*CELL_KEY, "v.value", "v.put_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
+        load_key = micro_batch_key(spark, checkpoint, batch_id)
+        if folders.holds(load_key):
             return
         puts = batch.select(
             F.col(row_key).alias("row_key"),
@@ -108,20 +85,13 @@ def stream_puts(
             F.coalesce(F.col(value), F.lit("")).alias("value"),
             F.col(put_at).alias("put_at"),
         )
-        current = table.current()
-        versions = puts if current is None else puts.unionByName(current)
-        merged = versions.groupBy(*CELL_KEY).agg(
-            F.max_by(F.struct("value", "put_at"), F.struct("put_at", "value")).alias("v")
-        ).select(*CELL_KEY, "v.value", "v.put_at")
-        out = table.version_path(batch_id)
-        merged.write.mode("overwrite").parquet(out)
-        families = create_cell_table(spark, f"{cells_table}/{batch_id}", [family])
-        write_cells(spark.read.parquet(out), f"{cells_table}/{batch_id}", families)
-        table.log.record(batch_id)
+        folder = folders.new_folder()
+        latest(puts).write.parquet(folder)
+        folders.record(load_key, folder)
 
     writer = parquet_stream(spark, feed_folder, pattern, max_files_per_trigger).writeStream.foreachBatch(apply)
     run_until_caught_up(writer, checkpoint)
-    current = table.current()
-    if current is None:
+    loads = folders.all()
+    if not loads:
         raise AnalysisException("no puts were applied")
-    return current.select(*CELL_COLUMNS)
+    return latest(spark.read.parquet(*[load.folder for load in loads])).select(*CELL_COLUMNS)

@@ -150,10 +150,11 @@ def test_upsert_merges_structs_field_by_field(spark):
 
 
 def test_normalised_fields_carry_their_mapping(spark):
-    from keyloom.functions.convert import doc_normalize, field_mappings
+    from keyloom.functions.convert import doc_normalize
+    from keyloom.plans.index import field_mappings
 
-    df = _people(spark)
-    assert field_mappings(doc_normalize(df)) == {"birthday": "date", "decimal": "double"}
+    mappings = field_mappings(doc_normalize(_people(spark)))
+    assert {name: kind for name, kind, _, _ in mappings} == {"birthday": "date", "decimal": "double"}
 
 
 def test_append_load_keeps_every_row(spark, sf0001):

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from keyloom.plans import cells, documents
+from keyloom.plans.index import DocumentIndex
+from keyloom.plans.incremental import load_document_batches
 from keyloom.session import run_dir
 from keyloom.streaming.loads import stream_documents
 from keyloom.streaming.query_log import dedup_requests
@@ -22,6 +24,23 @@ def test_incremental_documents_resume(spark, sf0001):
     assert rows(final) == rows(full) == rows(again)
 
 
+def test_late_batch_and_rerun_give_the_same_table(spark, sf0001):
+    batches = spark.read.parquet(os.path.join(sf0001, "person_batches.parquet"))
+    index = DocumentIndex(spark, run_dir(spark, "test-late"), "persons")
+    index.put_table(spark.read.parquet(os.path.join(sf0001, "stored_documents.parquet")))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        load_document_batches(index, batches.where("batch_no != 2"), ["name", "birthday"])
+        spark.conf.set("spark.sql.shuffle.partitions", "3")  # a restart may have other settings
+        late = load_document_batches(index, batches, ["name", "birthday"])
+        n_loads = len(index.folders.all())
+        again = load_document_batches(index, batches, ["name", "birthday"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(index.folders.all()) == n_loads == 13
+    assert rows(late) == rows(again) == rows(documents.load_replace(spark, sf0001))
+
+
 def test_incremental_cells_resume(spark, sf0001):
     target = run_dir(spark, "test-incremental-cells")
     cells.person_load_incremental(spark, sf0001, target=target, stop_after=5)
@@ -61,15 +80,25 @@ def test_stream_upsert_with_restarts_equals_batch_load(spark, sf0001):
     base = run_dir(spark, "test-stream-upsert")
     feed = f"{base}/feed"
     stored = spark.read.parquet(os.path.join(sf0001, "stored_documents.parquet"))
-    final = None
+    index, final = DocumentIndex(spark, base, "persons"), None
+    index.put_table(stored)
     # each run stops once it has caught up; the next run resumes from the checkpoint
     for part in _parts(spark, sf0001, "person_batches", "seq", 3):
         part.coalesce(1).write.mode("append").parquet(feed)
-        final = stream_documents(spark, feed, None, stored, f"{base}/index", f"{base}/ckpt",
-                                 key=["name", "birthday"], strategy="upsert")
+        final = stream_documents(spark, feed, None, index, f"{base}/ckpt", key=["name", "birthday"], strategy="upsert")
     assert rows(final) == rows(documents.load_upsert(spark, sf0001))
 
 
+def test_new_checkpoint_adds_its_rows_to_an_old_table(spark):
+    # Persons invented for the test.
+    base = run_dir(spark, "test-two-streams")
+    index = DocumentIndex(spark, base, "persons")
+    for feed, name in (("a", "Ann"), ("b", "Bo")):
+        spark.createDataFrame([(name, 1)], "name string, seq long").write.parquet(f"{base}/{feed}")
+        final = stream_documents(spark, f"{base}/{feed}", None, index, f"{base}/ckpt-{feed}", key=["name"])
+    assert rows(final.select("_id")) == [("Ann",), ("Bo",)]
+
+
 def test_stream_puts_later_put_wins_even_if_it_arrives_first(spark, sf0001):
     from keyloom.plans import cells as cell_jobs
     from keyloom.streaming.loads import stream_puts
