@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.session import shared_dir
+from keyloom.session import shared_dir, write_once
+
+
+def stitched_sessions(local: DataFrame, user: str, gap_seconds: int) -> DataFrame:
+    """Add ``session`` to ``(user, bucket, first_ts, last_ts)``, the active time buckets of
+    each user: its number within the user. A bucket that starts more than the gap
+    after the previous one ended opens a session."""
+    in_order = Window.partitionBy(user).orderBy("bucket")
+    previous = F.lag("last_ts").over(in_order)
+    opens = previous.isNull() | (F.col("first_ts") > previous + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return local.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(so_far)).drop("opens")
+
+
+def time_bucket(ts: str, seconds: int) -> Column:
+    """The number of the stretch of ``seconds`` that a time lies in."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000))
 
 
 def sessionize(
@@ -19,65 +35,50 @@ def sessionize(
     """Split each user's events into sessions: a gap longer than ``gap_seconds``
     starts a new one (a gap of exactly that length stays in the session).
 
-    One user may hold a large share of all events, so no step groups a whole
-    user's events:
-
-    1. Events are cut into time buckets of ``bucket_seconds``; a window over
-       each (user, bucket), ordered by time, numbers the local sessions, so a
-       task holds one bucket of one user.
-    2. The local sessions (at most a few per active bucket) are stitched per
-       user in start order: a local session starting more than the gap after
-       the previous one ended opens a new session.
-    3. With ``distinct_col``, distinct values are first reduced per local
-       session on the partitioning the window already made (no shuffle),
-       then mapped to their session and counted with partial aggregation.
+    One user may hold a large share of all events, so events are first reduced to
+    time buckets with partial aggregation. Within a bucket no longer than the gap
+    no session can end, so only the buckets are put in order, per user.
 
     Returns ``user, start_ts, end_ts, n_requests`` (and ``n_distinct_<col>``,
     named ``n_distinct_queries`` for the column ``query``).
     """
-    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
-    in_bucket = Window.partitionBy(user, "__bucket").orderBy(ts)
-    prev = F.lag(ts).over(in_bucket)
-    keyed = (
-        events.withColumn("__bucket", bucket)
-        .withColumn("__new", F.when(prev.isNull() | (F.col(ts) > prev + gap), 1).otherwise(0))
-        .withColumn("__lid", F.sum("__new").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
-    # Everything below derives from one aggregate on the window's partitioning
-    # (one row per local session and distinct value, far fewer than events).
-    # It is checkpointed to the shared folder, so the events are read and
-    # shuffled once however many branches use it.
+    if bucket_seconds > gap_seconds:
+        raise ValueError("a bucket must not be longer than the gap that ends a session")
     extra = [distinct_col] if distinct_col else []
+    # Stored, so the events are read and shuffled once although two branches use them.
     shared_dir(events.sparkSession)
-    per_local = keyed.groupBy(user, "__bucket", "__lid", *extra).agg(
-        F.min(ts).alias("__ls"), F.max(ts).alias("__le"), F.count(F.lit(1)).alias("__n")
+    reduced = events.groupBy(user, time_bucket(ts, bucket_seconds).alias("bucket"), *extra).agg(
+        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("n")
     ).checkpoint()
-    local = per_local.groupBy(user, "__bucket", "__lid").agg(
-        F.min("__ls").alias("__ls"), F.max("__le").alias("__le"), F.sum("__n").alias("__n")
-    )
-    by_start = Window.partitionBy(user).orderBy("__ls", "__bucket")
-    prev_end = F.lag("__le").over(by_start)
-    opens = F.when(prev_end.isNull() | (F.col("__ls") > prev_end + gap), 1).otherwise(0)
-    local = local.withColumn("__open", opens).withColumn(
-        "__sid", F.sum("__open").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    sessions = local.groupBy(user, "__sid").agg(
-        F.min("__ls").alias("start_ts"), F.max("__le").alias("end_ts"), F.sum("__n").cast("long").alias("n_requests")
+    local = reduced.groupBy(user, "bucket").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n").alias("n"))
+    local = stitched_sessions(local, user, gap_seconds)
+    sessions = local.groupBy(user, "session").agg(
+        F.min("first_ts").alias("start_ts"), F.max("last_ts").alias("end_ts"), F.sum("n").cast("long").alias("n_requests")
     )
     if distinct_col is None:
-        return sessions.drop("__sid")
+        return sessions.drop("session")
     name = "n_distinct_queries" if distinct_col == "query" else f"n_distinct_{distinct_col}"
-    mapping = local.select(user, "__bucket", "__lid", "__sid")
-    distinct = (
-        per_local.select(user, "__bucket", "__lid", distinct_col)
-        .join(mapping, [user, "__bucket", "__lid"])
-        .groupBy(user, "__sid")
-        .agg(F.countDistinct(distinct_col).alias(name))
-    )
-    return sessions.join(distinct, [user, "__sid"], "left").select(
-        user, "start_ts", "end_ts", "n_requests", F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
-    )
+    distinct = reduced.join(local.select(user, "bucket", "session"), [user, "bucket"]).groupBy(user, "session").agg(F.countDistinct(distinct_col).alias(name))
+    return sessions.join(distinct, [user, "session"]).select(user, "start_ts", "end_ts", "n_requests", name)
+
+
+def next_events(events: DataFrame, user: str, ts: str, tie: str, value: str, gap_seconds: int = 1800, bucket_seconds: int = 300) -> DataFrame:
+    """``(user, value, next_value)``: each event with a ``value`` and the one right after
+    it in the same session. Events without a value keep a session going but are
+    passed over. Ties in time go by ``tie``.
+
+    Only events of one time bucket are put in order together; the last of a bucket is
+    followed by the first of the session's next bucket that has any."""
+    cut = write_once(events.select(user, ts, tie, value, time_bucket(ts, bucket_seconds).alias("bucket")), "session-events")
+    active = cut.groupBy(user, "bucket").agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+    sessions = stitched_sessions(active, user, gap_seconds).select(user, "bucket", "session")
+    valued = cut.where(F.col(value).isNotNull())
+    in_bucket = Window.partitionBy(user, "bucket").orderBy(ts, tie)
+    inside = valued.select(user, value, F.lead(value).over(in_bucket).alias(f"next_{value}"))
+    place = F.struct(ts, tie)
+    ends = valued.groupBy(user, "bucket").agg(F.min_by(value, place).alias("first"), F.max_by(value, place).alias("last")).join(sessions, [user, "bucket"])
+    across = ends.select(user, F.col("last").alias(value), F.lead("first").over(Window.partitionBy(user, "session").orderBy("bucket")).alias(f"next_{value}"))
+    return inside.unionByName(across).where(F.col(f"next_{value}").isNotNull())
 
 
 def late_rows(

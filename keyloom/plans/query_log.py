@@ -132,15 +132,13 @@ def uid_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: rows and rows arriving more than an hour behind the latest
-    time already seen in their file. A re-sent request counts at its first
-    arrival."""
+    time already seen in their file. A re-sent request is late when all its
+    copies are."""
     scan = query_log(spark, base_dir).select("request_id", "sttime", "_metadata")
     flagged = late_rows(scan, request_time(), 3600).where(F.col("ts").isNotNull())
-    first = flagged.groupBy("request_id").agg(
-        F.min_by(F.struct("ts", "late"), F.struct("__file", "__pos")).alias("r")
-    )
-    return first.groupBy(F.col("r.ts").cast("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("r.late"), 1)).alias("n_late")
+    each = flagged.groupBy("request_id").agg(F.min("ts").alias("ts"), F.every("late").alias("late"))
+    return each.groupBy(F.col("ts").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("late"), 1)).alias("n_late")
     )
 
 

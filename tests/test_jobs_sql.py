@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from keyloom.plans import cells, documents, orders, query_log, streams, tables
+from keyloom.plans import cells, documents, orders, persons, query_log, searchers, stores, streams, tables
 from keyloom.plans.sql import expected_sql
 
 from helpers import duck_rows, rows
@@ -81,6 +81,13 @@ CASES = [
     (cells.stored_rows, "stored_rows"),
     (query_log.top_terms_by_country, "top_terms_by_country"),
     (query_log.dedup, "request_dedup"),
+    (persons.person_versions, "person_versions"),
+    (persons.golden_records, "golden_records"),
+    (persons.age_outliers, "age_outliers"),
+    (stores.audit_stores, "store_differences"),
+    (searchers.next_queries, "next_queries"),
+    (searchers.user_profiles, "user_profiles"),
+    (documents.rebuild_named_index, "renewed_index"),
     (streams.stream_dedup, "request_rows"),
     (streams.stream_hourly, "hourly_counts"),
     (streams.stream_upsert, "upsert_load"),
