@@ -20,6 +20,9 @@ def cell_text(c: Column, dtype: T.DataType) -> Column:
         e = c
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         e = F.unix_millis(c.cast("timestamp")).cast("string")
+    elif isinstance(dtype, T.DecimalType):
+        # A cast would write small values as 0E-18 in a session without ANSI mode.
+        e = F.translate(F.format_number(c, dtype.scale), ",", "")
     elif isinstance(dtype, T.DateType):
         e = F.date_format(c, "yyyy-MM-dd")
     elif isinstance(dtype, (T.MapType, T.ArrayType, T.StructType)):

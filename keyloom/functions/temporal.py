@@ -64,15 +64,3 @@ def parse_multi_format(c: Column, iso: bool = False) -> Column:
     if iso:
         readings.append(F.when(s.rlike(ISO_PATTERN), s.try_cast("timestamp")))
     return _in_range(F.coalesce(*readings))
-
-
-def strict_parse(c: Column, name: str) -> Column:
-    """As :func:`parse_multi_format`, but a non-NULL string that cannot be read
-    fails the job instead of becoming NULL."""
-    ts = parse_multi_format(c)
-    return F.when(
-        c.isNotNull() & ts.isNull(),
-        F.raise_error(F.concat(F.lit(f"unreadable date in {name}: "), c.cast("string"))).cast(
-            "timestamp"
-        ),
-    ).otherwise(ts)

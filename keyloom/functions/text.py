@@ -48,11 +48,6 @@ ANALYZERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def register_analyzer(name: str, fn: Callable[[Column], Column]) -> None:
-    """Make a column-to-terms function available to :func:`analyze_fields`."""
-    ANALYZERS[name] = fn
-
-
 @F.pandas_udf(T.StringType())
 def _nfc_arrow(s: pd.Series) -> pd.Series:
     """Unicode NFC on Arrow batches, for a JVM without ICU4J."""

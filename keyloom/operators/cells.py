@@ -24,17 +24,6 @@ def family_or_default(family: str | None) -> str:
     return family if family is not None and family.strip() else DEFAULT_FAMILY
 
 
-def encode_cells(df: DataFrame, row_key: str, exclude: Sequence[str] = ()) -> DataFrame:
-    """Each column but the row key (and ``exclude``) as its cell text, same names."""
-    if row_key not in df.columns:
-        raise ValueError(f"row key column missing: {row_key}")
-    cols = [f for f in df.schema.fields if f.name != row_key and f.name not in exclude]
-    return df.select(
-        F.col(f"`{row_key}`").cast("string").alias("row_key"),
-        *[cell_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in cols],
-    )
-
-
 def rows_to_cells(
     df: DataFrame,
     row_key: str,

@@ -79,10 +79,8 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column collapse to one. Map columns compare by their
     entries in order (``distinct`` alone rejects maps)."""
     maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
-    if not maps:
-        return df.distinct()
-    keyed = df.withColumn("__cmp", F.struct(*[_comparable(df, c) for c in df.columns]))
-    return keyed.dropDuplicates(["__cmp"]).drop("__cmp")
+    rows = df.select(*[_comparable(df, c).alias(c) for c in df.columns]).distinct()
+    return rows.select(*[F.map_from_entries(F.col(f"`{c}`")).alias(c) if c in maps else F.col(f"`{c}`") for c in df.columns])
 
 
 def _union(new_part: DataFrame, old_part: DataFrame | None) -> DataFrame:

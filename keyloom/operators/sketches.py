@@ -14,11 +14,6 @@ def distinct_sketch(c: Column, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_agg(c, lg_k)
 
 
-def merged_distinct_estimate(sketch: Column) -> Column:
-    """Estimate of distinct values across many sketches (any range of rows)."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch, True))
-
-
 def distinct_estimate(c: Column, lg_k: int = HLL_LG_K) -> Column:
     """Estimated number of distinct values of ``c`` (HLL sketch, one pass)."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))

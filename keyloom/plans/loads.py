@@ -17,7 +17,7 @@ from keyloom.functions.keys import check_key_columns, with_doc_id
 from keyloom.operators import merge as M
 from keyloom.operators.cells import family_or_default, merge_puts, rows_to_cells
 from keyloom.operators.terms import check_analyzed_fields, term_table
-from keyloom.sources.cellstore import create_cell_table, write_cells
+from keyloom.sources.cellstore import create_cell_table, read_cells, write_cells
 from keyloom.sources.documents import check_index_name
 
 
@@ -133,4 +133,4 @@ def load_cells(
     puts = rows_to_cells(good.withColumn("__put_order", order.cast("long")), row_key, fam, keep=["__put_order"])
     cells = merge_puts(existing, puts, "__put_order")
     write_cells(cells, table, families)
-    return cells, rejects
+    return read_cells(spark, table), rejects

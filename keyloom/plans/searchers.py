@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.text import normal_form, strip_space
 from keyloom.operators.sessions import next_events
 from keyloom.plans.query_log import SESSION_GAP_SECONDS, query_log, request_time, requests
+from keyloom.session import write_once
 
 SUGGESTIONS = 5
 
@@ -51,3 +52,36 @@ def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.select(
         "uid", "n_requests", "first_seen", "last_seen", "n_days", F.col("place.a").alias("province"), F.col("place.b").alias("city"), F.col("device.a").alias("device"), "intents"
     )
+
+
+def user_weeks(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
+    """Requests with a user and a readable time, with the Monday of their week (UTC)."""
+    rows = requests(spark, base_dir, "uid", "sttime", *cols).withColumn("ts", request_time()).where("uid IS NOT NULL AND ts IS NOT NULL")
+    return rows.select("uid", *cols, F.date_trunc("week", "ts").cast("date").alias("week"))
+
+
+TRENDING = 10
+
+
+def trending_queries(spark: SparkSession, base_dir: str, most: int = TRENDING) -> DataFrame:
+    """Per week the queries that gained the most users over the week before. The first week
+    of the log, and any after a week without requests, has nothing to be compared with."""
+    norm = normal_form(F.col("query"))
+    asked = user_weeks(spark, base_dir, "query").select("week", norm.alias("query_norm"), "uid").where("query_norm != ''").distinct()
+    counts = write_once(asked.groupBy("week", "query_norm").agg(F.count("*").alias("n_uids")), "weekly-queries")
+    before = counts.select(F.date_add("week", 7).alias("week"), "query_norm", F.col("n_uids").alias("n_uids_before"))
+    compared = counts.join(before.select("week").distinct(), "week", "left_semi").join(before, ["week", "query_norm"], "left").fillna(0, "n_uids_before")
+    gain = F.col("n_uids") - F.col("n_uids_before")
+    best = Window.partitionBy("week").orderBy(gain.desc(), F.desc("n_uids"), "query_norm")
+    ranked = compared.where(gain > 0).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    return ranked.select("week", "rank", "query_norm", "n_uids", "n_uids_before")
+
+
+def returning_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users first seen in a week, how many search again in each later week."""
+    # A user has at most one entry per week, so the sets stay small.
+    weeks = user_weeks(spark, base_dir).groupBy("uid").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks"))
+    later = F.floor(F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = weeks.select("cohort_week", F.explode("weeks").alias("week")).groupBy("cohort_week", later.alias("weeks_later")).agg(F.count("*").alias("n_uids"))
+    cohort = F.max(F.when(F.col("weeks_later") == 0, F.col("n_uids"))).over(Window.partitionBy("cohort_week"))
+    return counts.select("cohort_week", "weeks_later", cohort.alias("n_cohort"), "n_uids")

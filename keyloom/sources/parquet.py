@@ -22,16 +22,6 @@ def parquet_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def typed_projection(df: DataFrame, schema: T.StructType, source_cols: Mapping[str, object] | None = None):
-    """Cast ``df`` to ``schema``; ``source_cols`` may give a Column per field."""
-    source_cols = source_cols or {}
-    cols = []
-    for f in schema.fields:
-        src = source_cols.get(f.name, F.col(f"`{f.name}`"))
-        cols.append(src.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
 def required_violation(schema: T.StructType) -> object:
     """Column true when a field declared required (not nullable) is NULL."""
     checks = [F.col(f"`{f.name}`").isNull() for f in schema.fields if not f.nullable]

@@ -61,8 +61,10 @@ def hourly_counts(
     requests_dir, hourly_dir = f"{out}/requests", f"{out}/hourly"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("month").parquet(f"{requests_dir}/batch_id={batch_id}")
-        months = batch.select("month").distinct()
+        written = f"{requests_dir}/batch_id={batch_id}"
+        batch.write.mode("overwrite").partitionBy("month").parquet(written)
+        # Read back, as using the micro-batch again would compute it again.
+        months = spark.read.schema(batch.schema).parquet(written).select("month").distinct()
         # month is a partition column of the request table, so the semi-join
         # prunes the scan to the touched months.
         seen = spark.read.schema(batch.schema).parquet(requests_dir).join(months, "month", "left_semi")

@@ -79,3 +79,17 @@ def test_load_cells_rejects_empty_keys(spark):
     cells, rejects = load_cells(spark, df, table, "name", order_by="seq")
     assert sorted(r["seq"] for r in rejects.collect()) == [1, 2]
     assert sorted((r["qualifier"], r["value"]) for r in read_cells(spark, table).collect()) == [("seq", "3"), ("v", "z")]
+
+
+def test_decimal_cells_do_not_depend_on_ansi_mode(spark):
+    from decimal import Decimal
+
+    values = [Decimal("0"), Decimal("-0.000000000000000001"), Decimal("12345678901234567890.5"), None]
+    df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "k string, v decimal(38,18)")
+    expected = ["0.000000000000000000", "-0.000000000000000001", "12345678901234567890.500000000000000000", ""]
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            assert [r.value for r in rows_to_cells(df, "k").orderBy("row_key").collect()] == expected
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

@@ -117,3 +117,14 @@ def test_nfc_composes_in_the_jvm(spark):
     assert [tuple(r) for r in out.collect()] == [("Café", "café"), (None, None), ("가", "가")]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan
+
+
+def test_named_fields_are_read_as_dates(spark):
+    from keyloom.functions.convert import type_dates
+
+    df = spark.createDataFrame([("2024-02-29", "1000", "2024-02-30")], "a string, b string, c string")
+    typed = type_dates(df, ["a", "b"])
+    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["timestamp", "timestamp", "string"]
+    assert typed.selectExpr("cast(a as string)", "unix_millis(b)").first()[:] == ("2024-02-29 00:00:00", 1000)
+    with pytest.raises(ValueError, match="missing"):
+        type_dates(df, "d")

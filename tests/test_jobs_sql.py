@@ -87,6 +87,8 @@ CASES = [
     (stores.audit_stores, "store_differences"),
     (searchers.next_queries, "next_queries"),
     (searchers.user_profiles, "user_profiles"),
+    (searchers.trending_queries, "trending_queries"),
+    (searchers.returning_users, "returning_users"),
     (documents.rebuild_named_index, "renewed_index"),
     (streams.stream_dedup, "request_rows"),
     (streams.stream_hourly, "hourly_counts"),
