@@ -22,7 +22,7 @@ from keyloom.operators.cells import (
 from keyloom.plans.incremental import apply_batches
 from keyloom.plans.loads import accepted_rows, key_rejects, load_cells
 from keyloom.session import read_table, run_dir, use_utc
-from keyloom.sources.cellstore import create_cell_table, read_cells, write_cells
+from keyloom.sources.cellstore import create_cell_table, read_cells, region_report, write_cells, write_regions
 from keyloom.sources.documents import write_documents
 from keyloom.sources.folders import LoadFolders
 
@@ -95,6 +95,12 @@ def person_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_cells(spark, table)
 
 
+def bulk_load_regions(spark: SparkSession, base_dir: str, regions: int = 16) -> DataFrame:
+    """The loaded person cells as sorted files in key ranges of about equal size, so that
+    a bulk load makes no region a hot spot; reports the ranges."""
+    return region_report(write_regions(person_load(spark, base_dir), run_dir(spark, "regions"), regions))
+
+
 def person_load_incremental(spark: SparkSession, base_dir: str, target: str | None = None,
                             stop_after: int | None = None) -> DataFrame:
     """Person batches applied one at a time onto the stored cells. Each batch adds a

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from keyloom.plans import cells, documents, orders, persons, query_log, searchers, stores, streams, tables
+from keyloom.plans import cells, documents, orders, persons, query_log, search, searchers, stores, streams, tables
 from keyloom.plans.sql import expected_sql
 
 from helpers import duck_rows, rows
@@ -89,6 +89,10 @@ CASES = [
     (searchers.user_profiles, "user_profiles"),
     (searchers.trending_queries, "trending_queries"),
     (searchers.returning_users, "returning_users"),
+    (search.answered_queries, "answered_queries"),
+    (search.searched_words, "searched_words"),
+    (search.description_words, "description_words"),
+    (cells.bulk_load_regions, "cell_regions"),
     (documents.rebuild_named_index, "renewed_index"),
     (streams.stream_dedup, "request_rows"),
     (streams.stream_hourly, "hourly_counts"),
