@@ -11,14 +11,24 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
-    """``(doc_id, text, label)`` of at most ``most`` labelled documents, chosen by
-    a hash of their ids. The chosen ids are bounded, so they are broadcast and the
-    texts are not shuffled. Rows without an id or a label are left out, and of
-    repeated label rows the largest label counts."""
-    chosen = (
+def texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``(doc_id, text, label)`` of the ``chosen`` ids and labels, a bounded table. It is
+    broadcast, so texts are not shuffled. An id that several rows bear names no text and is
+    left out; there are never more rows than in ``chosen``."""
+    once = docs.select("doc_id").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").count().where(F.col("count") == 1)
+    return docs.select("doc_id", "text").join(F.broadcast(once.select("doc_id", "label")), "doc_id")
+
+
+def labelled_ids(labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``(doc_id, label)`` of at most ``most`` labelled ids, chosen by a hash of the id. Rows
+    without an id or a label are left out, and of repeated label rows the largest label counts."""
+    return (
         labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id IS NOT NULL AND label IS NOT NULL")
         .groupBy("doc_id").agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``(doc_id, text, label)`` of at most ``most`` labelled documents."""
+    return texts_of(docs, labelled_ids(labels, label, most))

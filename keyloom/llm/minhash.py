@@ -238,11 +238,19 @@ def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document per group of near duplicates (five-word
-    shingles, 80% similar) and one row per id; rows without an id stay."""
-    groups = near_duplicates(docs)
-    gone = write_once(groups.where("NOT kept").select("doc_id").distinct(), "near-copies")
-    repeated = write_once(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    left = docs.join(gone, "doc_id", "left_anti")
-    once = left.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    """``docs`` with one document per group of near duplicates (five-word shingles, 80%
+    similar). Rows that repeat an id are judged by their texts: of equal ones one stays, and
+    unlike ones all stay. Rows without an id stay."""
+    counts = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    repeated = write_once(counts.where(F.col("count") > 1).select("doc_id"), "repeated-ids")
+    text = F.xxhash64("text")
+    first = write_once(docs.join(repeated, "doc_id").groupBy("doc_id").agg(F.min(text).alias("__first")), "first-texts")
+    # One text of a repeated id goes by the id, the others by large numbers of their own.
+    other = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 61) - 1)) + F.lit(1 << 62)
+    own = F.when(F.col("__first") != text, other).otherwise(F.col("doc_id"))
+    keyed = docs.join(first, "doc_id", "left").withColumn("__key", own)
+    groups = near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"))
+    gone = write_once(groups.where("NOT kept").select(F.col("doc_id").alias("__key")).distinct(), "near-copies")
+    left = keyed.join(gone, "__key", "left_anti")
+    once = left.where("__first IS NOT NULL").dropDuplicates(["__key"])
+    return left.where("__first IS NULL").unionByName(once).select(docs.columns)

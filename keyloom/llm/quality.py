@@ -2,8 +2,9 @@
 
 Trusted good documents and unlabelled web text fit a linear model by minimising
 the non-negative unbiased risk: the loss of the unlabelled text as negatives, less
-the share of it that the class prior says is good, never let below zero. No
-document has to be marked bad.
+the share of it that the class prior says is good, never let below zero. The prior
+is estimated from the same two samples. No document has to be marked bad, and such
+marks are not read.
 
 The features describe a text's shape, not its topic: how kinds of characters
 follow each other, how words repeat, how long words are. They work in any
@@ -19,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.labels import fold, labelled_sample
+from keyloom.llm.labels import fold, labelled_ids, texts_of
 from keyloom.llm.words import batches_by_text, word_hashes
 from keyloom.session import read_table, ship_package
 
-FIT_ROWS = 20_000
+#: At most so many good texts, and as many unlabelled ones, fit the model.
+FIT_ROWS = 10_000
 _KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r", "\n", ".,", ";:?", "!", "'\"()-", "#$%&*+/<=>@[\\]^_`{|}~"]
 _KIND = np.full(256, len(_KINDS), dtype=np.int64)
 for _i, _chars in enumerate(_KINDS):
@@ -86,17 +88,40 @@ def _features(docs: DataFrame, extra: list[str]) -> DataFrame:
     return docs.select(*extra, "text").mapInArrow(build, ", ".join([*(f"{c} long" for c in extra), "features binary"]))
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled, from scores of texts that the scoring
+    model has not seen. Above a high score nearly all unlabelled texts are good, so there
+    the share of them compared with the share of good texts gives the prior. The score to
+    cut at is the one with the least upper bound, by Hoeffding's inequality at 95%."""
+    cuts = np.unique(good)
+    above = [1 - np.searchsorted(np.sort(scores), cuts) / len(scores) for scores in (good, unlabelled)]
+    slack = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (good, unlabelled))
+    best = int(((above[1] + slack) / above[0]).argmin())
+    return float(np.clip(above[1][best] / above[0][best], 0.01, 1))
+
+
+def fit_from_positives(good: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+    """Estimate the prior with a model of one half of the texts on the other half, then fit all."""
+    if min(len(good), len(unlabelled)) < 2:
+        return fit(good, unlabelled, 0.5)
+    draw = np.random.default_rng(7)  # ids may follow a pattern, so halves by place wouldn't be alike
+    good, unlabelled = draw.permutation(good), draw.permutation(unlabelled)
+    first = fit(good[::2], unlabelled[::2], 0.5)
+    return fit(good, unlabelled, class_prior(good[1::2] @ first, unlabelled[1::2] @ first))
+
+
 def model_from(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> np.ndarray:
-    """Fit on at most ``most`` labelled documents. Those marked 1 are the trusted
-    good texts, all of them without their marks are the unlabelled text, and the
-    share marked 1 estimates the class prior. Without good documents every score is 0.5."""
+    """Fit on at most ``most`` documents marked 1, the trusted good texts, and ``most`` of
+    all documents whatever their marks, the unlabelled text. Both are chosen by a hash of
+    the id. Without good documents every score is 0.5."""
     ship_package(docs.sparkSession)
-    rows = _features(labelled_sample(docs, labels, "quality", most), ["doc_id", "label"]).toArrow().sort_by("doc_id")
-    if not rows.num_rows:
-        return np.zeros(WIDTH)
+    trusted = labelled_ids(labels.where("quality = 1"), "quality", most)
+    some = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = trusted.unionByName(some.withColumn("label", F.lit(0)))
+    rows = _features(texts_of(docs, chosen), ["doc_id", "label"]).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     x = np.frombuffer(b"".join(v.as_py() for v in rows.column("features")), np.float32).reshape(-1, WIDTH).astype(float)
     good = rows.column("label").to_numpy() == 1
-    return fit(x[good], x, float(good.mean())) if good.any() else np.zeros(WIDTH)
+    return fit_from_positives(x[good], x[~good]) if good.any() else np.zeros(WIDTH)
 
 
 def text_scores(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
@@ -119,7 +144,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document; fold 0 of 5 is held out from fitting."""
     docs = read_table(spark, base_dir, "documents")
     labels = read_table(spark, base_dir, "labels").where(fold("doc_id", 5) != 0)
-    return scored(docs, model_from(docs, labels)).select(
+    return scored(docs, model_from(docs.where(fold("doc_id", 5) != 0), labels)).select(
         "doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
 

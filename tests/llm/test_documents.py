@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, licenses, minhash, packing, quality, spotsigs, toxicity
+from keyloom.llm import bpe, labels as labels_module, licenses, minhash, packing, quality, spotsigs, toxicity
 from keyloom.llm.words import WINDOW, word_hashes
 
 
@@ -245,3 +245,36 @@ def test_classifiers_judge_each_row_by_its_own_text(spark):
     for keep in (toxicity.without_toxic, quality.without_junk):
         found = [(r.doc_id, r.text) for r in keep(docs, labels).collect()]
         assert sorted(found, key=str) == sorted(((i, t) for i, t in rows if "VILE" not in t), key=str)
+
+
+def test_quality_needs_no_bad_marks(spark):
+    # Invented texts. Only some of the good ones are marked, and nothing is marked bad.
+    good = [f"A quiet walk along river number {i}, with a friend and a small dog. We met {i % 7} boats." for i in range(300)]
+    bad = [f"BUY!!! {i} $$$ buy NOW!!! $$$ BUY!!! {i} >>> ###" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 300, 2)], "doc_id long, quality int")
+    found = {r.doc_id: r.score for r in quality.scored(docs, quality.model_from(docs, labels)).collect()}
+    assert min(found[i] for i in range(300)) > 0.7 and max(found[i] for i in range(300, 400)) < 0.3
+
+
+def test_class_prior_of_overlapping_scores():
+    draw = np.random.default_rng(3)
+    for share in (0.2, 0.5, 0.9):
+        mixed = np.where(draw.random(20_000) < share, draw.normal(2, 1, 20_000), draw.normal(-2, 1, 20_000))
+        assert abs(quality.class_prior(draw.normal(2, 1, 20_000), mixed) - share) < 0.04
+
+
+def test_samples_are_bounded_where_ids_repeat(spark):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(500)] + [(2, "one"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 1), (3, 0), (4, 1)], "doc_id long, toxic int")
+    found = labels_module.labelled_sample(docs, labels, "toxic", 10).collect()
+    assert sorted((r.doc_id, r.text, r.label) for r in found) == [(2, "one", 1), (3, None, 0)]
+
+
+def test_unlike_texts_with_one_id_all_stay(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(30)) for w in "ab")
+    rows = [(1, one, 0), (1, other, 1), (1, one, 2), (2, other + " end", 3), (3, "alone here", 4), (None, one, 5), (4, None, 6), (4, None, 7)]
+    left = minhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, count long")).collect()
+    assert len([r for r in left if r.text == one and r.doc_id == 1]) == 1
+    assert len([r for r in left if r.text and r.text.startswith(other)]) == 1
+    assert sorted(str(r.doc_id) for r in left if r.text in (None, "alone here") or r.doc_id is None) == ["3", "4", "None"]
