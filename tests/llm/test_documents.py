@@ -211,6 +211,22 @@ def test_related_licences_are_told_apart():
     assert {found[2] for found in matcher.scan(three.encode())} == {"BSD", "BSD-3-Clause"}
 
 
+def test_relatives_of_common_licences_keep_their_names():
+    # Well-known notices: shortened or reworded forms of more common ones.
+    notices = {
+        "MIT-0": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so.",
+        "ECL-2.0": "Licensed under the Educational Community License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at https://opensource.org/licenses/ECL-2.0",
+        "CC-BY-3.0": "Licensed under CC BY 3.0.",
+        "CC-BY-NC-ND-3.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.",
+        "CC-BY-SA-2.5": "This work is licensed under a Creative Commons Attribution-ShareAlike 2.5 License.",
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which is available at https://www.eclipse.org/legal/epl-v20.html",
+    }
+    matcher = licenses.LicenceMatcher(licenses.TEMPLATES, licenses.THRESHOLD)
+    for name, text in notices.items():
+        for around in ("{}", "Notes.\n{}\nMore notes.", "We wrote it by the fire, over many winters. {} And so it ends."):
+            assert {found[2] for found in matcher.scan(around.format(text).encode())} == {name}, text
+
+
 def test_repeated_words_count_to_the_end_of_a_text():
     start = " ".join(f"w{i}" for i in range(64))
     varied, repeated = (f"{start} {' '.join(tail)}".encode() for tail in ([f"v{i}" for i in range(63)], ["same", "word", "again"] * 21))
