@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -94,19 +95,30 @@ def plan_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return marked.join(shared, "sha1", "left").withColumn("refers_to", F.expr("CASE WHEN page_id < keeper THEN keeper END")).drop("keeper")
 
 
+def archive_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a URI that pyarrow opens on any executor. A path without a scheme
+    lies on the cluster's default file system, as it does for Spark's own readers."""
+    if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", folder):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        folder = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
+    return re.sub(r"^s3[an]:", "s3:", folder)
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as ``.warc.zst`` files of
     about ``ARCHIVE_BYTES`` into ``folder``, a path or URI every executor reaches.
+    Object stores take their credentials from the executors' environment.
     Returns ``(archive, records)``, the finished files: a task that ran twice leaves
     files that are not listed. NULL html is an empty payload. A page without an id
     is always a response."""
     ship_package(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(build_dictionary(pages))
+    uri = archive_uri(pages.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        store, root = fs.FileSystem.from_uri(uri)
         store.create_dir(root, recursive=True)
         words = shared.value
         level = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(words))

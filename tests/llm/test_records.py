@@ -27,6 +27,12 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(spark, empty, warc.write_archives(table.limit(0), empty)).count() == 0
 
 
+def test_archive_folders_on_cluster_storage(spark):
+    assert warc.archive_uri(spark, "/data/archives") == "file:/data/archives"
+    assert warc.archive_uri(spark, "s3a://bucket/archives") == "s3://bucket/archives"
+    assert warc.archive_uri(spark, "hdfs://name:8020/archives") == "hdfs://name:8020/archives"
+
+
 def test_least_cost_roles_equal_brute_force():
     def cost(roles, path):
         total, state = 0, chat.START
