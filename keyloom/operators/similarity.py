@@ -2,18 +2,21 @@
 
 Each distinct text is reduced to its word set. Words are exploded once and
 every signature position is a ``min`` of a seeded hash, so the signature is a
-plain partially-aggregated grouping in generated code. Texts whose signatures
-agree on a whole band share a bucket. A bucket links each member to its
-smallest member only (a star, never all pairs), so a bucket of many copies
-costs edges linear in its size; candidate pairs are kept when the share of
-equal signature positions reaches the threshold.
+plain partially-aggregated grouping in generated code. A pair at the threshold
+may differ in a few positions only. Signatures are cut into one band more than
+that, so every such pair agrees on a whole band and no pair is missed. Texts with
+equal signatures are compared once, by their smallest id.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.session import write_once
+
 
 def minhash_signatures(texts: DataFrame, id_col: str, words: Column, num_hashes: int = 64) -> DataFrame:
     """``(id, sig)``: ``sig[i]`` is the smallest hash of the text's words under
@@ -34,32 +37,29 @@ def signature_agreement(a: Column, b: Column, num_hashes: int) -> Column:
     return total / F.lit(num_hashes)
 
 
-def near_copy_pairs(
-    texts: DataFrame,
-    id_col: str,
-    words: Column,
-    threshold: float = 0.8,
-    num_hashes: int = 64,
-    bands: int = 16,
-) -> DataFrame:
-    """Pairs ``(id_a, id_b, est_jaccard)`` of near-copy texts, ``id_a`` the
-    smallest id of a shared LSH bucket and ``id_b`` another member."""
-    if num_hashes % bands:
-        raise ValueError("num_hashes must be a multiple of bands")
-    rows = num_hashes // bands
-    sigs = minhash_signatures(texts, id_col, words, num_hashes)
-    band_keys = F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-    banded = sigs.select("id", F.posexplode(band_keys).alias("band", "bucket"))
-    hubs = banded.groupBy("band", "bucket").agg(F.min("id").alias("hub"))
+def near_copy_pairs(texts: DataFrame, id_col: str, words: Column, threshold: float = 0.8, num_hashes: int = 64) -> DataFrame:
+    """Pairs ``(id_a, id_b, est_jaccard)`` of near-copy texts, ``id_a`` the smaller.
+
+    Of texts with equal signatures, the smallest id stands for all: each other
+    one is paired with it alone. Between these representatives, every pair whose
+    signatures agree on at least ``threshold`` of their positions is returned."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    sigs = write_once(minhash_signatures(texts, id_col, words, num_hashes), "signatures")
+    first = write_once(sigs.groupBy("sig").agg(F.min("id").alias("id")), "distinct-signatures")
+    equal = sigs.join(first.withColumnRenamed("id", "id_a"), "sig").where("id != id_a").select("id_a", F.col("id").alias("id_b"), F.lit(1.0).alias("est_jaccard"))
+
+    bands = num_hashes - math.ceil(threshold * num_hashes - 1e-9) + 1
+    cuts = [b * num_hashes // bands for b in range(bands + 1)]
+    keys = F.array(*[F.xxhash64(F.slice("sig", low + 1, high - low)) for low, high in zip(cuts, cuts[1:])])
+    banded = first.select("id", F.posexplode(keys).alias("band", "bucket"))
     candidates = (
-        banded.join(hubs, ["band", "bucket"])
-        .where(F.col("id") != F.col("hub"))
-        .select(F.col("hub").alias("id_a"), F.col("id").alias("id_b"))
-        .distinct()
+        banded.withColumnRenamed("id", "id_a").join(banded.withColumnRenamed("id", "id_b"), ["band", "bucket"])
+        .where("id_a < id_b").select("id_a", "id_b").distinct()
     )
-    a = sigs.select(F.col("id").alias("id_a"), F.col("sig").alias("sig_a"))
-    b = sigs.select(F.col("id").alias("id_b"), F.col("sig").alias("sig_b"))
+    a = first.select(F.col("id").alias("id_a"), F.col("sig").alias("sig_a"))
+    b = first.select(F.col("id").alias("id_b"), F.col("sig").alias("sig_b"))
     scored = candidates.join(a, "id_a").join(b, "id_b").select(
         "id_a", "id_b", signature_agreement(F.col("sig_a"), F.col("sig_b"), num_hashes).alias("est_jaccard")
     )
-    return scored.where(F.col("est_jaccard") >= F.lit(threshold))
+    return scored.where(F.col("est_jaccard") >= F.lit(threshold)).unionByName(equal)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.graph import connected_components, star_edges, with_component_sizes
 from keyloom.operators.sample import stratified_sample
-from keyloom.operators.similarity import near_copy_pairs
+from keyloom.operators.similarity import minhash_signatures, near_copy_pairs
 from keyloom.operators.sketches import distinct_estimate
 
 
@@ -76,6 +76,26 @@ def test_near_copies_found_against_exact_jaccard(spark):
         assert len(wa & wb) / len(wa | wb) > 0.6
 
 
+def test_near_copies_equal_comparing_all_signatures(spark):
+    rnd = random.Random(12)
+    vocab = [f"w{i}" for i in range(300)]
+    texts = {}
+    for base in range(12):  # drifting copies: neighbours are alike, the ends of a chain are not
+        words = rnd.sample(vocab, 30)
+        for step in range(12):
+            texts[f"{rnd.random():.9f}"] = list(words)
+            words[rnd.randrange(30)] = f"new{base}-{step}"
+    texts |= {"x": ["w1", "w2"], "y": ["w2", "w1", "w1"], "z": ["w2", "w1"], "none": []}
+    df = spark.createDataFrame(list(texts.items()), "id string, words array<string>")
+    sigs = {r["id"]: r["sig"] for r in minhash_signatures(df, "id", F.col("words")).collect()}
+    agreement = {(a, b): sum(x == y for x, y in zip(sigs[a], sigs[b])) / 64 for a in sigs for b in sigs if a < b}
+    first = {i: min(j for j in sigs if sigs[j] == sigs[i]) for i in sigs}
+    expected = {(a, b): e for (a, b), e in agreement.items() if e >= 0.8 and (first[b] == a or (first[a] == a and first[b] == b))}
+    assert len(expected) > 100 and ("x", "z") in expected and ("y", "z") not in expected
+    pairs = near_copy_pairs(df, "id", F.col("words"), threshold=0.8).collect()
+    assert len(pairs) == len(expected) and {(r["id_a"], r["id_b"]): r["est_jaccard"] for r in pairs} == expected
+
+
 def test_distinct_estimate_close(spark):
     df = spark.range(0, 50000).select((F.col("id") % 20000).alias("u"), (F.col("id") % 3).alias("d"))
     small = spark.range(0, 57).select(F.col("id").alias("u"), F.lit(9).alias("d"))
