@@ -11,9 +11,10 @@ from keyloom.streaming.loads import stream_documents, stream_puts
 from keyloom.streaming.query_log import dedup_requests, hourly_counts
 
 
-def _source(base_dir: str, name: str) -> tuple[str, str]:
-    """The input folder and the file pattern of one table in it."""
-    return base_dir.rstrip("/"), f"{name}.parquet"
+def _source(base_dir: str, name: str) -> tuple[str, None]:
+    """Where a stream finds one table, be it a single file or a folder of part files.
+    A stream takes a single file only from a path pattern, so the name is given as one."""
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}", None
 
 
 def stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
