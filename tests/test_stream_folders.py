@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from keyloom.plans import cells, streams
+from keyloom.plans import cells, documents, streams
 
 from helpers import rows
 
@@ -20,3 +20,7 @@ def parted(spark, sf0001, tmp_path_factory):
 
 def test_cells_from_part_files(spark, sf0001, parted):
     assert rows(streams.stream_kv(spark, parted)) == rows(cells.kv_current(spark, sf0001))
+
+
+def test_documents_from_part_files(spark, sf0001, parted):
+    assert rows(streams.stream_upsert(spark, parted)) == rows(documents.load_upsert(spark, sf0001))
