@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from keyloom.plans import cells, documents, streams
+from keyloom.plans import cells, documents, query_log, streams
 
 from helpers import rows
 
@@ -24,3 +24,8 @@ def test_cells_from_part_files(spark, sf0001, parted):
 
 def test_documents_from_part_files(spark, sf0001, parted):
     assert rows(streams.stream_upsert(spark, parted)) == rows(documents.load_upsert(spark, sf0001))
+
+
+def test_requests_from_part_files(spark, sf0001, parted):
+    expected = query_log.requests(spark, sf0001, "uid", "sttime")
+    assert rows(streams.stream_dedup(spark, parted)) == rows(expected)
