@@ -29,3 +29,7 @@ def test_documents_from_part_files(spark, sf0001, parted):
 def test_requests_from_part_files(spark, sf0001, parted):
     expected = query_log.requests(spark, sf0001, "uid", "sttime")
     assert rows(streams.stream_dedup(spark, parted)) == rows(expected)
+
+
+def test_hours_from_part_files(spark, sf0001, parted):
+    assert rows(streams.stream_hourly(spark, parted)) == rows(streams.stream_hourly(spark, sf0001))
