@@ -1,7 +1,12 @@
-"""Bounded samples of labelled documents for fitting classifiers."""
+"""Bounded samples of labelled documents, and fitting classifiers on them."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +37,15 @@ def labelled_ids(labels: DataFrame, label: str, most: int) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """``(doc_id, text, label)`` of at most ``most`` labelled documents."""
     return texts_of(docs, labelled_ids(labels, label, most))
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
+    """What ``fit`` makes of all rows of ``sample``, a bounded table; None if it has none.
+    One task fits, so the driver holds the finished model and not the sample."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := [b for b in batches if b.num_rows]:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(pa.Table.from_batches(found)))], pa.binary())], names=["model"])
+
+    models = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(models[0]["model"]) if models else None

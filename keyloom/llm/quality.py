@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.labels import fold, labelled_ids, texts_of
+from keyloom.llm.labels import fit_in_task, fold, labelled_ids, texts_of
 from keyloom.llm.words import batches_by_text, word_hashes
 from keyloom.session import read_table, ship_package
 
@@ -110,6 +110,14 @@ def fit_from_positives(good: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     return fit(good, unlabelled, class_prior(good[1::2] @ first, unlabelled[1::2] @ first))
 
 
+def _learned(rows: pa.Table) -> np.ndarray | None:
+    """The weights from a table ``(doc_id, label, features)``; None if it has no good text."""
+    rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    x = np.frombuffer(b"".join(v.as_py() for v in rows.column("features")), np.float32).reshape(-1, WIDTH).astype(float)
+    good = rows.column("label").to_numpy() == 1
+    return fit_from_positives(x[good], x[~good]) if good.any() else None
+
+
 def model_from(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> np.ndarray:
     """Fit on at most ``most`` documents marked 1, the trusted good texts, and ``most`` of
     all documents whatever their marks, the unlabelled text. Both are chosen by a hash of
@@ -118,10 +126,8 @@ def model_from(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> np.n
     trusted = labelled_ids(labels.where("quality = 1"), "quality", most)
     some = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     chosen = trusted.unionByName(some.withColumn("label", F.lit(0)))
-    rows = _features(texts_of(docs, chosen), ["doc_id", "label"]).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    x = np.frombuffer(b"".join(v.as_py() for v in rows.column("features")), np.float32).reshape(-1, WIDTH).astype(float)
-    good = rows.column("label").to_numpy() == 1
-    return fit_from_positives(x[good], x[~good]) if good.any() else np.zeros(WIDTH)
+    weights = fit_in_task(_features(texts_of(docs, chosen), ["doc_id", "label"]), _learned)
+    return np.zeros(WIDTH) if weights is None else weights
 
 
 def text_scores(texts: list[bytes], weights: np.ndarray) -> np.ndarray:

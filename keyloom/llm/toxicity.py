@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.labels import fold, labelled_sample
+from keyloom.llm.labels import fit_in_task, fold, labelled_sample
 from keyloom.llm.words import PUNCTUATION, batches_by_text, mix, word_hashes
 from keyloom.session import read_table, ship_package
 
@@ -51,10 +51,27 @@ class FtrlModel:
         self.n[slots] = n + error * error
 
 
+def _learned(rows: pa.Table, epochs: int) -> tuple[np.ndarray, np.ndarray, float] | None:
+    """The model of a table ``(doc_id, label, slots)``; None if it has no toxic text."""
+    rows = rows.sort_by("doc_id")
+    labels = rows.column("label").to_numpy()
+    if not labels.any():
+        return None
+    texts = [np.append(np.frombuffer(x.as_buffer(), np.int32), 1 << BITS) for x in rows.column("slots")]
+    model = FtrlModel()
+    order = np.random.default_rng(5)
+    for _ in range(epochs):
+        for i in order.permutation(len(texts)):
+            model.learn(texts[i], int(labels[i]))
+    weights = model.weights()
+    slots = np.flatnonzero(weights[:-1])
+    return slots, weights[slots], float(weights[-1])
+
+
 def fit(sample: DataFrame, epochs: int = 4) -> tuple[np.ndarray, np.ndarray, float]:
     """``(slots, weights, bias)`` of the non-zero weights. ``sample`` has ``text``
-    and a 0/1 ``label`` and is bounded by its maker; only its feature slots reach
-    the driver."""
+    and a 0/1 ``label`` and is bounded by its maker; only the weights reach the driver."""
+    ship_package(sample.sparkSession)
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in batches_by_text(batches):
@@ -65,19 +82,9 @@ def fit(sample: DataFrame, epochs: int = 4) -> tuple[np.ndarray, np.ndarray, flo
                 names=["doc_id", "label", "slots"],
             )
 
-    rows = sample.mapInArrow(extract, "doc_id long, label int, slots binary").toArrow().sort_by("doc_id")
-    labels = rows.column("label").to_numpy()
-    if not labels.any():  # nothing toxic to learn from: nothing is toxic
-        return np.empty(0, np.int64), np.empty(0), -30.0
-    texts = [np.append(np.frombuffer(x.as_buffer(), np.int32), 1 << BITS) for x in rows.column("slots")]
-    model = FtrlModel()
-    order = np.random.default_rng(5)
-    for _ in range(epochs):
-        for i in order.permutation(len(texts)):
-            model.learn(texts[i], int(labels[i]))
-    weights = model.weights()
-    slots = np.flatnonzero(weights[:-1])
-    return slots, weights[slots], float(weights[-1])
+    rows = sample.mapInArrow(extract, "doc_id long, label int, slots binary")
+    # With nothing toxic to learn from, nothing is toxic.
+    return fit_in_task(rows, lambda table: _learned(table, epochs)) or (np.empty(0, np.int64), np.empty(0), -30.0)
 
 
 class Scorer:
