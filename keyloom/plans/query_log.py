@@ -195,7 +195,8 @@ def postings(spark: SparkSession, base_dir: str) -> DataFrame:
     term's list. The list itself is the output row, so a term found in most
     requests still makes one large row."""
     rows = requests(spark, base_dir, "query")
-    pairs = rows.select("request_id", F.explode(standard_terms(F.col("query"))).alias("term")).distinct()
+    # Each request is one row here, so its different terms are found within the row.
+    pairs = rows.select("request_id", F.explode(F.array_distinct(standard_terms(F.col("query")))).alias("term"))
     pieces = pairs.groupBy("term", F.substring("request_id", 1, 2).alias("__p")).agg(
         F.count(F.lit(1)).alias("__n"), F.array_sort(F.collect_list("request_id")).alias("__ids")
     )

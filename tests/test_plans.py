@@ -1,12 +1,13 @@
 """Plan checks: loads stay in the JVM, scans are pruned and filters pushed."""
 
 import os
+import re
 
 import pytest
 
 from keyloom.operators.cells import rows_to_cells
 from keyloom.operators.terms import term_table
-from keyloom.plans import orders
+from keyloom.plans import orders, query_log
 from keyloom.plans.loads import load_documents
 
 PYTHON_OR_RDD = ("ArrowEvalPython", "BatchEvalPython", "PythonUDF", "ExistingRDD", "RDDScan", "MapInPandas")
@@ -49,3 +50,10 @@ def test_cell_count_is_rows_times_columns(inputs):
     batch, _ = inputs
     n = batch.count()
     assert rows_to_cells(batch, "name").count() == n * (len(batch.columns) - 1)
+
+
+def test_postings_keep_no_table_of_all_terms(spark, sf001):
+    """A request's different terms are found within its row, not by grouping all terms of all requests."""
+    text = plan_text(query_log.postings(spark, sf001))
+    assert "keys=[request_id" in text and "Generate explode(array_distinct" in text
+    assert not re.search(r"keys=\[request_id#\d+, term#", text), text
