@@ -3,6 +3,7 @@
 import glob
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from keyloom.operators.lexicon import learn_words, word_terms
 from keyloom.operators.phrases import phrase_matches
@@ -21,6 +22,26 @@ def test_phrases_overlap_and_rank(spark):
     assert phrase_matches(queries.where("phrase = ''"), docs).count() == 0
 
 
+def test_long_phrases_of_many_lengths(spark):
+    # Made-up texts: "w0 w1 ... w59" twice under one id, once after other words, and one word repeated.
+    line = [f"w{i}" for i in range(60)]
+    texts = [("a", " ".join(line)), ("a", " ".join(line)), ("b", "w5 w0 " + ", ".join(line)), ("c", "x " * 40), (None, " ".join(line[:30]))]
+    docs = spark.createDataFrame(texts, "_id string, text string")
+    phrases = [" ".join(line[3:3 + n]) for n in range(14, 50)] + [" ".join(["x"] * 20), " ".join(["x"] * 41), " ".join(line[:20] + ["no"])]
+    queries = spark.createDataFrame([(p,) for p in phrases], "phrase string")
+    matches = phrase_matches(queries, docs)
+    found = {r.phrase: (r.n_documents, r.top_ids) for r in matches.collect()}
+    assert found == {
+        p: (3, ["a", None, "b"]) if n <= 27 else (2, ["a", "b"]) for n, p in zip(range(14, 50), phrases)
+    } | {" ".join(["x"] * 20): (1, ["c"])}
+
+    def work(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("sequence(1")
+
+    # More lengths of long phrases are no more work for each text.
+    assert work(matches) == work(phrase_matches(queries.where(F.col("phrase").isin(phrases[0], phrases[1], phrases[2], phrases[9])), docs))
+
+
 def test_words_split_text_finely_and_coarsely(spark):
     docs = spark.createDataFrame([(1, "北京大学生Go 2大学"), (2, None), (3, "?"), (4, "北京北京")], "_id long, body string")
     words = spark.createDataFrame([("北京",), ("大学",), ("北京大学",), ("学生",)], "word string")
