@@ -1,13 +1,16 @@
 """Components, sampling, near copies and sketches against brute force."""
 
+import itertools
 import random
 
 from pyspark.sql import functions as F
 
+from keyloom.operators import similarity
 from keyloom.operators.graph import connected_components, star_edges, with_component_sizes
 from keyloom.operators.sample import stratified_sample
 from keyloom.operators.similarity import minhash_signatures, near_copy_pairs
 from keyloom.operators.sketches import distinct_estimate
+from keyloom.session import write_once
 
 
 def _union_find(nodes, pairs):
@@ -96,6 +99,26 @@ def test_near_copies_equal_comparing_all_signatures(spark):
     assert len(pairs) == len(expected) and {(r["id_a"], r["id_b"]): r["est_jaccard"] for r in pairs} == expected
 
 
+def test_pairs_that_share_a_band_by_chance_are_not_stored(spark, monkeypatch):
+    rnd = random.Random(13)
+    vocab = [f"w{i}" for i in range(24)]  # so few words that different texts often share a band
+    texts = [(i, rnd.sample(vocab, 8)) for i in range(600)]
+    df = spark.createDataFrame(texts, "id long, words array<string>")
+    stored = {}
+
+    def count_rows(rows, name):
+        out = write_once(rows, name)
+        stored[name] = out.count()
+        return out
+
+    monkeypatch.setattr(similarity, "write_once", count_rows)
+    pairs = near_copy_pairs(df, "id", F.col("words"), threshold=0.8).count()
+    sigs = [r["sig"] for r in minhash_signatures(df, "id", F.col("words")).collect()]
+    cuts = [b * 64 // 13 for b in range(14)]
+    met = sum(any(a[x:y] == b[x:y] for x, y in zip(cuts, cuts[1:])) for a, b in itertools.combinations(sigs, 2))
+    assert 0 < pairs and pairs <= stored["near-copy-candidates"] + 600 and stored["near-copy-candidates"] < met / 20
+
+
 def test_distinct_estimate_close(spark):
     df = spark.range(0, 50000).select((F.col("id") % 20000).alias("u"), (F.col("id") % 3).alias("d"))
     small = spark.range(0, 57).select(F.col("id").alias("u"), F.lit(9).alias("d"))
